@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from eventlens.functions import scalars as X
 from eventlens.operators import campaign as C
 from eventlens.sources import topic
-from eventlens.streaming import jobs, sinks
+from eventlens.streaming import jobs, online, sinks
 from eventlens.streaming import sources as src
 from eventlens.tables import STORED_EVENT_SCHEMA, read_table
 
@@ -413,3 +413,76 @@ SELECT source, CAST(matches AS BIGINT) AS matches FROM c
 STREAM_CUSTOM_SINK_SQL = """
 SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, kafka_ts, value FROM event_messages
 """
+
+
+# --- online models ------------------------------------------------------------------
+
+
+
+def _final_state(spark, state_root):
+    return online.load_state(spark, state_root, 1 << 62)
+
+
+def stream_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five streaming k-means centres over per-batch session length and duration (decay 0.9).
+
+    Each micro-batch's sessions (events of one tracker session within the
+    batch) give points (ln(1 + events), ln(1 + duration seconds)).
+    """
+    ev = src.accepted(_records(spark, sf_dir))
+    out, ckpt = sinks.run_dirs(spark, "stream_kmeans")
+
+    def update(batch, prev):
+        pts = batch.groupBy("sessionId").agg(
+            F.log1p(F.count(F.lit(1)).cast("double")).alias("x"),
+            F.log1p((F.max("eventTime") - F.min("eventTime")) / 1000.0).alias("y"),
+        )
+        return online.kmeans_update(5, 0.9, 42, ["x", "y"])(pts, prev)
+
+    online.run_online(ev, out, ckpt, update)
+    state = _final_state(spark, out)
+    rows = [(i, float(c[0]), float(c[1]), float(w)) for i, (c, w) in enumerate(zip(state["centres"], state["weights"]))]
+    return spark.createDataFrame(rows, "centre int, x double, y double, weight double")
+
+
+def _order_rows(batch: DataFrame) -> DataFrame:
+    items = X.order_items(batch.where(F.col("eventName") == "order"), keep=["kafka_partition", "kafka_offset", "eventBody"])
+    return items.groupBy("kafka_partition", "kafka_offset").agg(
+        F.count(F.lit(1)).cast("double").alias("n_items"),
+        F.sum("qty").cast("double").alias("quantity"),
+        F.first(X.body_amount(F.col("eventBody"))).alias("amount"),
+    )
+
+
+def stream_linear_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Online least squares of order amount on item count and quantity, from zero weights."""
+    ev = src.accepted(_records(spark, sf_dir))
+    out, ckpt = sinks.run_dirs(spark, "stream_linear_regression")
+    step = online.sgd_update(["n_items", "quantity"], "amount", 0.01, 20, "squared")
+    online.run_online(ev, out, ckpt, lambda b, prev: step(_order_rows(b), prev))
+    w = _final_state(spark, out)["weights"]
+    return spark.createDataFrame([("n_items", w[0]), ("quantity", w[1]), ("intercept", w[2])], "term string, weight double")
+
+
+def stream_logistic_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Online logistic regression: is a streamed event a purchase (order or pay)?
+
+    Features: logged in, event seconds since session start (log), and page depth
+    of the URL.
+    """
+    ev = src.accepted(_records(spark, sf_dir))
+    out, ckpt = sinks.run_dirs(spark, "stream_logistic_regression")
+    feats = ["logged_in", "log_age", "depth"]
+    step = online.sgd_update(feats, "purchase", 0.5, 20, "logistic")
+
+    def prepare(b):
+        return b.select(
+            F.col("userId").isNotNull().cast("double").alias("logged_in"),
+            F.log1p(F.greatest(F.col("eventTime") - F.col("seStartTime"), F.lit(0)) / 1000.0).alias("log_age"),
+            F.size(F.split(F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-z]+://[^/]*", ""), "/")).cast("double").alias("depth"),
+            F.col("eventName").isin("order", "pay").cast("double").alias("purchase"),
+        )
+
+    online.run_online(ev, out, ckpt, lambda b, prev: step(prepare(b), prev))
+    w = _final_state(spark, out)["weights"]
+    return spark.createDataFrame(list(zip(feats + ["intercept"], map(float, w))), "term string, weight double")

@@ -82,3 +82,23 @@ def test_ingest_restart_adds_nothing(spark, sf_small, tmp_path):
     first = spark.read.schema(plans.INGEST_SCHEMA).parquet(store).count()
     jobs.ingest(src.table_stream(spark, sf_small, "event_messages", src.TOPIC_SCHEMA), store, quarantine, ckpt)
     assert spark.read.schema(plans.INGEST_SCHEMA).parquet(store).count() == first > 0
+
+
+def test_online_models_run(spark, sf_small):
+    km = plans.stream_kmeans(spark, sf_small).collect()
+    assert len(km) == 5 and sum(r.weight for r in km) > 0
+    lin = plans.stream_linear_regression(spark, sf_small).collect()
+    assert len(lin) == 3 and all(math.isfinite(r.weight) for r in lin)
+    log = plans.stream_logistic_regression(spark, sf_small).collect()
+    assert len(log) == 4 and all(math.isfinite(r.weight) for r in log)
+
+
+def test_online_state_is_per_batch(spark, tmp_path):
+    from eventlens.streaming import online
+
+    root = str(tmp_path / "state")
+    online.save_state(spark, root, 0, {"weights": [1.0]})
+    online.save_state(spark, root, 1, {"weights": [2.0]})
+    assert online.load_state(spark, root, 1) == {"weights": [1.0]}
+    online.save_state(spark, root, 1, {"weights": [2.0]})
+    assert online.load_state(spark, root, 5) == {"weights": [2.0]}
