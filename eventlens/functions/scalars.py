@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.runtime import spread
 from eventlens.tables import EVENT_COLUMNS
 
 
@@ -58,8 +59,13 @@ def _vtype(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def _absent_or(t: Column, ok: Column) -> Column:
-    return t.isNull() | (t == "VOID") | ok
+def _absent_or(t: Column, pattern: str) -> Column:
+    """Absent, JSON null, or a JSON type matching ``pattern`` (one lookup of ``t``)."""
+    return F.coalesce(t, F.lit("VOID")).rlike(f"^(VOID|{pattern})$")
+
+
+_INTS = "TINYINT|SMALLINT|INT|BIGINT"
+_NUMBERS = "TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*"
 
 
 def order_items(events: DataFrame, body_col: str = "eventBody", keep: list[str] | None = None) -> DataFrame:
@@ -71,18 +77,16 @@ def order_items(events: DataFrame, body_col: str = "eventBody", keep: list[str]
     """
     keep = list(keep or [])
     v = F.try_parse_json(F.col(body_col))
-    df = events.select(*keep, v.alias("_v"))
+    df = spread(events).select(*keep, v.alias("_v"))
     vv = F.col("_v")
     items = F.try_variant_get(vv, "$.items", "array<variant>")
-    ints = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
     def item_ok(x):
-        sku_t, qty_t, price_t = _vtype(x, "$.sku"), _vtype(x, "$.qty"), _vtype(x, "$.price")
         return (
             F.schema_of_variant(x).startswith("OBJECT")
-            & _absent_or(sku_t, sku_t == "STRING")
-            & _absent_or(qty_t, qty_t.isin(*ints))
-            & _absent_or(price_t, price_t.isin(*ints) | price_t.startswith("DECIMAL") | price_t.isin("FLOAT", "DOUBLE"))
+            & _absent_or(_vtype(x, "$.sku"), "STRING")
+            & _absent_or(_vtype(x, "$.qty"), _INTS)
+            & _absent_or(_vtype(x, "$.price"), _NUMBERS)
         )
 
     valid = (
@@ -110,8 +114,7 @@ def order_items(events: DataFrame, body_col: str = "eventBody", keep: list[str]
 def body_amount(body: Column) -> Column:
     """Numeric ``amount`` of a JSON object body, else null."""
     v = F.try_parse_json(body)
-    t = _vtype(v, "$.amount")
-    numeric = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
+    numeric = F.coalesce(_vtype(v, "$.amount"), F.lit("VOID")).rlike(f"^({_NUMBERS})$")
     return F.when(
         F.schema_of_variant(v).startswith("OBJECT") & numeric,
         F.try_variant_get(v, "$.amount", "double"),

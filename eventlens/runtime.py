@@ -36,3 +36,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder."""
     state_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before CPU-heavy per-row work.
+
+    A scan of a store with many files already has enough tasks and is left
+    alone; a source with fewer partitions than the default parallelism (one
+    large file, one row group) is redistributed round-robin so that JSON
+    decoding or tokenising is not done by a single task.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -19,34 +19,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.runtime import spread
 from eventlens.tables import EVENT_FIELDS, ms_to_date_key
 
 RECORD_KEYS = ["kafka_partition", "kafka_offset"]
 _INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _is_integer(t: Column) -> Column:
-    return F.coalesce(t.isin(*_INTEGER), F.lit(False))
+_INTEGER_RE = "^(TINYINT|SMALLINT|INT|BIGINT)$"
+_NUMBER_RE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin(*_INTEGER) | t.startswith("DECIMAL") | t.isin("FLOAT", "DOUBLE")
+def _is_integer(t: Column) -> Column:
+    return F.coalesce(t, F.lit("VOID")).rlike(_INTEGER_RE)
 
 
 def _type_ok(name: str, dtype: T.DataType, t: Column) -> Column:
-    """The field is absent, JSON null, or of its expected JSON type."""
-    absent = t.isNull() | (t == "VOID")
+    """The field is absent, JSON null, or of its expected JSON type.
+
+    ``t`` is referenced once, so each field's type is looked up once per row.
+    """
     if isinstance(dtype, T.LongType):
-        return absent | _is_integer(t)
-    if isinstance(dtype, T.DoubleType):
-        return absent | _is_number(t)
-    return absent | (t == "STRING")
+        pattern = "^(VOID|TINYINT|SMALLINT|INT|BIGINT)$"
+    elif isinstance(dtype, T.DoubleType):
+        pattern = "^(VOID|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+    else:
+        pattern = "^(VOID|STRING)$"
+    return F.coalesce(t, F.lit("VOID")).rlike(pattern)
 
 
 def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded event fields and a ``reason`` (null when accepted)."""
     v = F.try_parse_json(F.col(value_col))
-    df = records.withColumn("_v", v).withColumn("_kind", F.schema_of_variant(F.col("_v")))
+    df = spread(records).withColumn("_v", v).withColumn("_kind", F.schema_of_variant(F.col("_v")))
     vcol = F.col("_v")
     types = {name: F.schema_of_variant(F.variant_get(vcol, f"$.{name}", "variant")) for name, _ in EVENT_FIELDS}
     fields_ok = _is_integer(types["eventTime"])
