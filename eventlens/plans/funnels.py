@@ -105,7 +105,7 @@ def funnel_negated_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_actor(fn.depth_per_actor(_events(spark, sf_dir), f))
 
 
-# Reference SQL (DuckDB, tables as views). Chains are searched greedily: for a
+# The same results in DuckDB SQL (tables as views). Chains are searched greedily: for a
 # fixed start, taking the earliest later event of each step is optimal.
 _S, _E, _W = FUNNEL_START_MS, FUNNEL_END_MS, FUNNEL_WINDOW_MS
 

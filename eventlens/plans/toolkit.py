@@ -2,7 +2,7 @@
 functions, feature transformers and pipeline stages.
 
 Each job reads the stored tables and exercises one building block the way a
-data team uses it; most have DuckDB reference SQL beside them.
+data team uses it; most have DuckDB SQL of the same result beside them.
 """
 
 from __future__ import annotations
@@ -415,7 +415,7 @@ def stream_batch_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sinks.read_log(spark, out)
 
 
-# --- reference SQL ----------------------------------------------------------------------
+# --- the same results in DuckDB SQL ----------------------------------------------------------------------
 
 SCAN_TABLE_SQL = "SELECT eventTime, deviceId, eventName FROM track_events"
 
