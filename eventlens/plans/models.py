@@ -289,11 +289,13 @@ def model_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     data = _assembled(_labelled(spark, sf_dir), scaled=True).withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(SEED), F.col("userId")), F.lit(3)).cast("int")
     )
+    # Materialise the feature table once: every fit and evaluation reads it.
+    data = runtime.cut_lineage(data.select("userId", "features", "label", "fold"))
     lr = LogisticRegression(labelCol="label", maxIter=50)
     grid = _grid(lr)
     cv = CrossValidator(
         estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(labelCol="label"),
-        foldCol="fold", seed=SEED,
+        foldCol="fold", seed=SEED, parallelism=len(grid),
     )
     model = cv.fit(data)
     _save(model.bestModel, spark, "model_selection")
@@ -305,12 +307,12 @@ def holdout_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.tuning import TrainValidationSplit
 
-    data = _assembled(_labelled(spark, sf_dir), scaled=True)
+    data = runtime.cut_lineage(_assembled(_labelled(spark, sf_dir), scaled=True).select("userId", "features", "label"))
     lr = LogisticRegression(labelCol="label", maxIter=50)
     grid = _grid(lr)
     tvs = TrainValidationSplit(
         estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(labelCol="label"),
-        trainRatio=0.8, seed=SEED,
+        trainRatio=0.8, seed=SEED, parallelism=len(grid),
     )
     model = tvs.fit(data)
     return _selection_table(spark, grid, model.validationMetrics, "auc")
