@@ -46,13 +46,50 @@ class Sort:
     nulls_first: bool | None = None
 
 
+def resolve_input(source, tables: dict[str, DataFrame]) -> DataFrame:
+    """The DataFrame a declared ``from`` names.
+
+    ``source`` is a table name, or one of ``{"sql": text}`` (run over the
+    tables registered as temporary views), ``{"query": spec}`` (another
+    declared query), ``{"join": {"left", "right", "using", "how"}}`` or
+    ``{"union": [inputs]}`` (by column name).
+    """
+    if isinstance(source, str):
+        if source not in tables:
+            raise ValueError(f"unknown table {source!r}")
+        return tables[source]
+    if not isinstance(source, dict) or len(source) != 1:
+        raise ValueError(f"unknown input {source!r}")
+    kind, arg = next(iter(source.items()))
+    if kind == "sql":
+        spark = next(iter(tables.values())).sparkSession
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(arg)
+    if kind == "query":
+        return DeclaredQuery.from_spec(arg).run(tables)
+    if kind == "join":
+        left = resolve_input(arg["left"], tables)
+        right = resolve_input(arg["right"], tables)
+        return left.join(right, list(arg["using"]), arg.get("how", "inner"))
+    if kind == "union":
+        parts = [resolve_input(a, tables) for a in arg]
+        if not parts:
+            raise ValueError("a union needs at least one input")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    raise ValueError(f"unknown input kind {kind!r}")
+
+
 @dataclass(frozen=True)
 class DeclaredQuery:
     """``from`` a table, ``filter``, ``group`` by columns with aggregates,
     ``sorts`` and ``limit`` (0 means none). ``rank`` numbers the output rows
     in sort order when ``rank_column`` is set."""
 
-    table: str
+    table: object
     filter: object
     group: tuple[str, ...]
     aggs: tuple[Agg, ...]
@@ -82,9 +119,7 @@ class DeclaredQuery:
         )
 
     def validate(self, tables: dict[str, DataFrame]) -> DataFrame:
-        if self.table not in tables:
-            raise ValueError(f"unknown table {self.table!r}")
-        df = tables[self.table]
+        df = resolve_input(self.table, tables)
         cols = set(df.columns)
         for c in self.group:
             if c not in cols:

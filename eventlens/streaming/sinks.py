@@ -91,3 +91,18 @@ def run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) for a fresh run of ``job``."""
     root = runtime.new_run_dir(spark, job)
     return f"{root}/out", f"{root}/checkpoint"
+
+
+def kafka_sink(
+    df: DataFrame, servers: str, topic: str, checkpoint: str, value: str = "value",
+    trigger: dict | None = None, wait: bool = False,
+):
+    """Publish a stream's ``value`` column as keyless records (needs the Kafka connector)."""
+    w = (
+        df.select(F.col(value).cast("string").alias("value"))
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    return _finish(_start(w, trigger), wait)
