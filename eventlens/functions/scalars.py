@@ -13,6 +13,16 @@ from eventlens.runtime import spread
 from eventlens.tables import EVENT_COLUMNS
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` bound to ``value`` computed once per row.
+
+    Spark's optimizer may copy an expression into every place that uses it;
+    binding an expensive value (a parsed JSON document) as a lambda variable
+    keeps it to one evaluation.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def short_hash_id(c: Column) -> Column:
     """MD5 hex with leading zeros removed, cut to 16 characters."""
     return F.substring(F.regexp_replace(F.md5(c), "^0+", ""), 1, 16)
@@ -74,12 +84,9 @@ def order_items(events: DataFrame, body_col: str = "eventBody", keep: list[str]
     A body is valid when it parses as a JSON object with a string ``orderId``
     and an array ``items`` of objects whose ``sku`` is a string, ``qty`` an
     integer and ``price`` a number where present. Invalid bodies yield no row.
+    Each body is parsed once; the decoded struct leaves through a generator.
     """
     keep = list(keep or [])
-    v = F.try_parse_json(F.col(body_col))
-    df = spread(events).select(*keep, v.alias("_v"))
-    vv = F.col("_v")
-    items = F.try_variant_get(vv, "$.items", "array<variant>")
 
     def item_ok(x):
         return (
@@ -89,45 +96,54 @@ def order_items(events: DataFrame, body_col: str = "eventBody", keep: list[str]
             & _absent_or(_vtype(x, "$.price"), _NUMBERS)
         )
 
-    valid = (
-        vv.isNotNull()
-        & F.schema_of_variant(vv).startswith("OBJECT")
-        & (_vtype(vv, "$.orderId") == "STRING")
-        & _vtype(vv, "$.items").startswith("ARRAY")
-        & F.forall(items, item_ok)
-    )
-    rows = df.where(valid).select(
-        *keep,
-        F.variant_get(vv, "$.orderId", "string").alias("order_id"),
-        F.explode(items).alias("_item"),
-    )
-    item = F.col("_item")
-    return rows.select(
-        *keep,
-        "order_id",
-        F.try_variant_get(item, "$.sku", "string").alias("sku"),
-        F.try_variant_get(item, "$.qty", "int").alias("qty"),
-        F.try_variant_get(item, "$.price", "double").alias("price"),
-    )
+    def decode(v: Column) -> Column:
+        items = F.try_variant_get(v, "$.items", "array<variant>")
+        valid = (
+            v.isNotNull()
+            & F.schema_of_variant(v).startswith("OBJECT")
+            & (F.coalesce(_vtype(v, "$.orderId"), F.lit("")) == "STRING")
+            & F.coalesce(_vtype(v, "$.items"), F.lit("")).startswith("ARRAY")
+            & F.coalesce(F.forall(items, item_ok), F.lit(False))
+        )
+        rows = F.transform(
+            items,
+            lambda x: F.struct(
+                F.try_variant_get(x, "$.sku", "string").alias("sku"),
+                F.try_variant_get(x, "$.qty", "int").alias("qty"),
+                F.try_variant_get(x, "$.price", "double").alias("price"),
+            ),
+        )
+        return F.when(valid, F.struct(F.variant_get(v, "$.orderId", "string").alias("order_id"), rows.alias("items")))
+
+    decoded = let(F.try_parse_json(F.col(body_col)), decode)
+    df = spread(events).select(*keep, F.inline(F.array(decoded.alias("d"))))
+    return df.where(F.col("order_id").isNotNull()).select(*keep, "order_id", F.inline("items"))
 
 
 def body_amount(body: Column) -> Column:
-    """Numeric ``amount`` of a JSON object body, else null."""
-    v = F.try_parse_json(body)
-    numeric = F.coalesce(_vtype(v, "$.amount"), F.lit("VOID")).rlike(f"^({_NUMBERS})$")
-    return F.when(
-        F.schema_of_variant(v).startswith("OBJECT") & numeric,
-        F.try_variant_get(v, "$.amount", "double"),
-    )
+    """Numeric ``amount`` of a JSON object body, else null (one parse per row)."""
+
+    def amount(v: Column) -> Column:
+        numeric = F.coalesce(_vtype(v, "$.amount"), F.lit("VOID")).rlike(f"^({_NUMBERS})$")
+        return F.when(
+            F.coalesce(F.schema_of_variant(v), F.lit("")).startswith("OBJECT") & numeric,
+            F.try_variant_get(v, "$.amount", "double"),
+        )
+
+    return let(F.try_parse_json(body), amount)
 
 
 def body_string_field(body: Column, field: str) -> Column:
-    """String field of a JSON object body, else null."""
-    v = F.try_parse_json(body)
-    return F.when(
-        F.schema_of_variant(v).startswith("OBJECT") & (_vtype(v, f"$.{field}") == "STRING"),
-        F.try_variant_get(v, f"$.{field}", "string"),
-    )
+    """String field of a JSON object body, else null (one parse per row)."""
+
+    def get(v: Column) -> Column:
+        return F.when(
+            F.coalesce(F.schema_of_variant(v), F.lit("")).startswith("OBJECT")
+            & (F.coalesce(_vtype(v, f"$.{field}"), F.lit("")) == "STRING"),
+            F.try_variant_get(v, f"$.{field}", "string"),
+        )
+
+    return let(F.try_parse_json(body), get)
 
 
 # --- URL directory trees ---------------------------------------------------

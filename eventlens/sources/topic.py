@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.scalars import let
 from eventlens.runtime import spread
-from eventlens.tables import EVENT_FIELDS, ms_to_date_key
+from eventlens.tables import EVENT_FIELDS, EVENT_SCHEMA, ms_to_date_key
 
 RECORD_KEYS = ["kafka_partition", "kafka_offset"]
 _INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -48,27 +49,52 @@ def _type_ok(name: str, dtype: T.DataType, t: Column) -> Column:
     return F.coalesce(t, F.lit("VOID")).rlike(pattern)
 
 
+def field_types(v: Column) -> Column:
+    """Map of each top-level field of a JSON object variant to its JSON type name.
+
+    One ``schema_of_variant`` call per record gives ``OBJECT<k: T, ...>``;
+    nested ``<...>`` groups are removed so only top-level keys remain. Values
+    that are not objects give null.
+    """
+    kind = F.schema_of_variant(v)
+    inner = F.regexp_extract(kind, r"^OBJECT<(.*)>$", 1)
+    for _ in range(6):
+        inner = F.regexp_replace(inner, r"<[^<>]*>", "")
+    return F.when(kind.startswith("OBJECT"), F.when(inner == "", F.create_map()).otherwise(
+        F.str_to_map(inner, F.lit(", "), F.lit(": "))
+    ))
+
+
 def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the decoded event fields and a ``reason`` (null when accepted)."""
-    v = F.try_parse_json(F.col(value_col))
-    df = spread(records).withColumn("_v", v).withColumn("_kind", F.schema_of_variant(F.col("_v")))
-    vcol = F.col("_v")
-    types = {name: F.schema_of_variant(F.variant_get(vcol, f"$.{name}", "variant")) for name, _ in EVENT_FIELDS}
-    fields_ok = _is_integer(types["eventTime"])
-    for name, dtype in EVENT_FIELDS:
-        if name != "eventTime":
-            fields_ok = fields_ok & _type_ok(name, dtype, types[name])
-    reason = (
-        F.when(F.col(value_col).isNull(), F.lit("null_value"))
-        .when(vcol.isNull(), F.lit("not_json"))
-        .when(~F.col("_kind").startswith("OBJECT"), F.lit("not_object"))
-        .when(~fields_ok, F.lit("bad_field"))
-    )
-    values = []
-    for name, dtype in EVENT_FIELDS:
-        sql_type = {T.LongType: "bigint", T.DoubleType: "double"}.get(type(dtype), "string")
-        values.append(F.try_variant_get(vcol, f"$.{name}", sql_type).alias(name))
-    return df.select(*records.columns, reason.alias("reason"), *values)
+    """Add the decoded event fields and a ``reason`` (null when accepted).
+
+    Each value is parsed once into a VARIANT, its top-level JSON types are
+    read from one type map, and accepted values come from one typed
+    ``from_json``. The decoded struct leaves through a generator, so no later
+    step recomputes it.
+    """
+
+    def decode(v: Column) -> Column:
+        def check(x: Column) -> Column:
+            t = x["t"]
+            ok = _is_integer(t["eventTime"])
+            for name, dtype in EVENT_FIELDS:
+                if name != "eventTime":
+                    ok = ok & _type_ok(name, dtype, t[name])
+            reason = (
+                F.when(F.col(value_col).isNull(), F.lit("null_value"))
+                .when(x["v"].isNull(), F.lit("not_json"))
+                .when(~F.coalesce(x["k"], F.lit("")).startswith("OBJECT"), F.lit("not_object"))
+                .when(~ok, F.lit("bad_field"))
+            )
+            return F.struct(reason.alias("reason"), F.from_json(F.col(value_col), EVENT_SCHEMA).alias("e"))
+
+        bound = F.struct(v.alias("v"), F.schema_of_variant(v).alias("k"), field_types(v).alias("t"))
+        return let(bound, check)
+
+    decoded = let(F.try_parse_json(F.col(value_col)), decode)
+    out = spread(records).select(*records.columns, F.inline(F.array(decoded)))
+    return out.select(*records.columns, "reason", *[F.col("e")[name].alias(name) for name, _ in EVENT_FIELDS])
 
 
 def accepted_events(records: DataFrame, value_col: str = "value") -> DataFrame:
