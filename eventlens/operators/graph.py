@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.runtime import cut_lineage
+from eventlens.runtime import RoundKeeper, cut_lineage
 
 DAMPING = 0.85
 
@@ -43,14 +43,15 @@ def pagerank_rounds(edges: DataFrame, rounds: int = 10) -> DataFrame:
     receiving nothing drops out. Returns (id, rank)."""
     links = cut_lineage(edges.join(_out_degrees(edges), "src").repartition("src"))
     ranks = links.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    for i in range(rounds):
+    for i in range(1, rounds + 1):
         contrib = links.join(ranks, links["src"] == ranks["id"]).select(
             "dst", (F.col("rank") / F.col("outdeg")).alias("c")
         )
         ranks = contrib.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(1 - DAMPING) + F.lit(DAMPING) * F.sum("c")).alias("rank")
         )
-        ranks = cut_lineage(ranks)
+        if i % 5 == 0 and i < rounds:
+            ranks = cut_lineage(ranks)
     return ranks
 
 
@@ -64,7 +65,8 @@ class Converged:
 def pagerank_until(edges: DataFrame, tol: float = 0.001, max_rounds: int = 100) -> Converged:
     """Ranks of all endpoints, iterated until no rank moves more than ``tol``."""
     links = cut_lineage(edges.join(_out_degrees(edges), "src").repartition("src"))
-    ranks = cut_lineage(vertices_of(edges).withColumn("rank", F.lit(1.0)))
+    keeper = RoundKeeper()
+    ranks = keeper.keep(vertices_of(edges).withColumn("rank", F.lit(1.0)), eager=True)
     for i in range(1, max_rounds + 1):
         contrib = links.join(ranks, links["src"] == ranks["id"]).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") / F.col("outdeg")).alias("s")
@@ -72,8 +74,9 @@ def pagerank_until(edges: DataFrame, tol: float = 0.001, max_rounds: int = 100)
         new = ranks.select("id", F.col("rank").alias("old")).join(contrib, "id", "left").select(
             "id", "old", (F.lit(1 - DAMPING) + F.lit(DAMPING) * F.coalesce("s", F.lit(0.0))).alias("rank")
         )
-        new = cut_lineage(new)
+        new = keeper.keep(new)
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")).first()["d"]
+        keeper.settle()
         ranks = new.select("id", "rank")
         if delta is None or delta <= tol:
             return Converged(ranks, i, True)
@@ -97,7 +100,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
         undirected(edges).select(F.col("a").alias("x"), F.col("b").alias("y"))
         .union(undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y")))
     )
-    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
+    keeper = RoundKeeper()
+    labels = keeper.keep(vertices.select("id", F.col("id").alias("label")), eager=True)
     for _ in range(max_rounds):
         offers = und.join(labels, und["y"] == labels["id"]).groupBy(F.col("x").alias("id")).agg(
             F.min("label").alias("offer")
@@ -106,8 +110,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"),
         )
-        new = cut_lineage(new)
-        changed = new.where("_changed").limit(1).count()
+        new = keeper.keep(new)
+        changed = new.where("_changed").count()
+        keeper.settle()
         labels = new.drop("_changed")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
@@ -157,16 +162,20 @@ def shortest_paths(edges: DataFrame, source: str, vertices: DataFrame, max_round
     """Unit-weight distances from ``source`` (breadth-first); unreachable gets +inf."""
     spark = edges.sparkSession
     links = cut_lineage(edges.select("src", "dst").repartition("src"))
-    visited = cut_lineage(spark.createDataFrame([(source, 0)], "id string, dist long"))
+    seen, front = RoundKeeper(), RoundKeeper()
+    visited = seen.keep(spark.createDataFrame([(source, 0)], "id string, dist long"), eager=True)
     frontier = visited
     for _ in range(max_rounds):
         step = frontier.join(links, frontier["id"] == links["src"]).select(
             F.col("dst").alias("id"), (F.col("dist") + 1).alias("dist")
         ).distinct()
-        fresh = cut_lineage(step.join(visited, "id", "left_anti"))
-        if fresh.limit(1).count() == 0:
+        fresh = front.keep(step.join(visited, "id", "left_anti"))
+        found = fresh.count()
+        front.settle()
+        if found == 0:
             break
-        visited = cut_lineage(visited.unionByName(fresh))
+        visited = seen.keep(visited.unionByName(fresh), eager=True)
+        seen.settle()
         frontier = fresh
     else:
         raise RuntimeError(f"search did not finish within {max_rounds} rounds")
@@ -179,14 +188,18 @@ def shortest_paths(edges: DataFrame, source: str, vertices: DataFrame, max_round
 def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """All (src, dst) with a directed path of one or more edges (semi-naive)."""
     links = cut_lineage(edges.select(F.col("src").alias("mid"), F.col("dst").alias("to")).distinct())
-    paths = cut_lineage(edges.select("src", "dst").distinct())
+    known, front = RoundKeeper(), RoundKeeper()
+    paths = known.keep(edges.select("src", "dst").distinct(), eager=True)
     delta = paths
     for _ in range(max_rounds):
         step = delta.join(links, delta["dst"] == links["mid"]).select("src", F.col("to").alias("dst")).distinct()
-        fresh = cut_lineage(step.join(paths, ["src", "dst"], "left_anti"))
-        if fresh.limit(1).count() == 0:
+        fresh = front.keep(step.join(paths, ["src", "dst"], "left_anti"))
+        found = fresh.count()
+        front.settle()
+        if found == 0:
             return paths
-        paths = cut_lineage(paths.unionByName(fresh))
+        paths = known.keep(paths.unionByName(fresh), eager=True)
+        known.settle()
         delta = fresh
     raise RuntimeError(f"closure did not finish within {max_rounds} rounds")
 

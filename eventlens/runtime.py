@@ -52,3 +52,37 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+class RoundKeeper:
+    """Holds the state of an iterative job from one round to the next.
+
+    Every round's result is persisted (memory, spilling to disk); every
+    ``every`` rounds it is checkpointed to the shared folder instead, so the
+    plan and any recomputation after a lost executor stay a few rounds deep.
+    Call :meth:`settle` once the round's own action has run: it releases the
+    rounds the current one replaced.
+    """
+
+    def __init__(self, every: int = 5) -> None:
+        self.every = max(1, every)
+        self.round = 0
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame, eager: bool = False) -> DataFrame:
+        from pyspark import StorageLevel
+
+        self.round += 1
+        if self.round % self.every == 0:
+            kept = cut_lineage(df)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            if eager:
+                kept.count()
+        self._held.append(kept)
+        return kept
+
+    def settle(self) -> None:
+        for old in self._held[:-1]:
+            old.unpersist()
+        self._held = self._held[-1:]
