@@ -136,10 +136,26 @@ def mlp_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _tree_output(_classify(spark, sf_dir, est, "mlp_classifier", scaled=True)[0])
 
 
+def _balanced(df: DataFrame, label: str = "label") -> DataFrame:
+    """Add ``weight`` so both classes carry equal total weight in training."""
+    share = df.agg(F.avg(F.col(label).cast("double")).alias("p")).withColumn("_k", F.lit(0))
+    # One row: the positive share.
+    j = df.withColumn("_k", F.lit(0)).join(F.broadcast(share), "_k")
+    w = F.when(F.col(label) == 1, 0.5 / F.col("p")).otherwise(0.5 / (1 - F.col("p")))
+    return j.withColumn("weight", F.when((F.col("p") > 0) & (F.col("p") < 1), w).otherwise(1.0)).drop("_k", "p")
+
+
 def purchase_svm(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A linear SVM (hinge loss, L2 0.1) on standardised features."""
-    est = LinearSVC(labelCol="label", regParam=0.1, maxIter=100)
-    scored, _ = _classify(spark, sf_dir, est, "purchase_svm", scaled=True)
+    """A linear SVM (hinge loss, L2 0.1) on standardised features.
+
+    Classes are weighted to equal total weight, so the rare buyers are not
+    outvoted by the penalty.
+    """
+    data = _assembled(_labelled(spark, sf_dir), scaled=True).withColumn("_test", _is_test("userId"))
+    est = LinearSVC(labelCol="label", regParam=0.1, maxIter=100, weightCol="weight")
+    model = est.fit(_balanced(data.where(~F.col("_test"))))
+    _save(model, spark, "purchase_svm")
+    scored = model.transform(data)
     margin = vector_to_array(F.col("rawPrediction"))[1]
     return scored.select("userId", margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
 
@@ -609,24 +625,42 @@ def sku_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top.join(users, "uid").join(skus, "iid").select("userId", F.col("rank").cast("int"), "sku", "score")
 
 
-def als_explicit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """ALS on customer-part quantity ratings; predictions for a seeded 20% test split."""
+def explicit_factorisation(
+    ratings: DataFrame, user: str, item: str, rating: str, is_test, rank: int = 10, reg: float = 0.1
+) -> DataFrame:
+    """Fit ALS on the training ratings and predict the test ratings.
+
+    Deviations from the training mean are factorised, so weak factors fall
+    back to the mean; predictions are clamped to the training range and
+    test pairs with an unseen user or item are dropped.
+    """
     from pyspark.ml.recommendation import ALS
 
+    r = ratings.withColumn("_test", is_test)
+    train = r.where(~F.col("_test"))
+    stats = train.agg(F.avg(rating).alias("mu"), F.min(rating).alias("lo"), F.max(rating).alias("hi"))
+    stats = F.broadcast(stats.withColumn("_k", F.lit(0)))  # one row of training statistics
+    centred = train.withColumn("_k", F.lit(0)).join(stats, "_k").withColumn("dev", F.col(rating) - F.col("mu"))
+    als = ALS(rank=rank, regParam=reg, userCol=user, itemCol=item, ratingCol="dev", seed=SEED,
+              coldStartStrategy="drop")
+    model = als.fit(centred)
+    scored = model.transform(r.where(F.col("_test")).withColumn("_k", F.lit(0)).join(stats, "_k"))
+    pred = F.least(F.greatest(F.col("prediction") + F.col("mu"), F.col("lo")), F.col("hi"))
+    return scored.select(user, item, rating, pred.cast("double").alias("prediction")), model
+
+
+def als_explicit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """ALS (rank 10, regularisation 0.1) on customer-part quantity ratings; predictions
+    for a seeded 20% of the ratings."""
     li = read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
     orders = read_table(spark, sf_dir, "orders").select("o_orderkey", "o_custkey")
     ratings = li.join(orders, li["l_orderkey"] == orders["o_orderkey"]).groupBy("o_custkey", "l_partkey").agg(
         F.avg("l_quantity").alias("rating")
     )
     test = F.pmod(F.xxhash64(F.lit(SEED), "o_custkey", "l_partkey"), F.lit(10)) < 2
-    r = ratings.withColumn("_test", test)
-    als = ALS(rank=10, regParam=0.1, userCol="o_custkey", itemCol="l_partkey", ratingCol="rating", seed=SEED,
-              coldStartStrategy="drop")
-    model = als.fit(r.where(~F.col("_test")))
+    preds, model = explicit_factorisation(ratings, "o_custkey", "l_partkey", "rating", test)
     _save(model, spark, "als_explicit")
-    return model.transform(r.where(F.col("_test"))).select(
-        "o_custkey", "l_partkey", "rating", F.col("prediction").cast("double")
-    )
+    return preds
 
 
 def sku_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
