@@ -431,25 +431,24 @@ def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
 def eval_binary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """ROC and PR areas and the F1-best threshold of the activity score.
 
-    Counts per distinct score are cumulated over the (few) distinct scores.
+    Counts per distinct score are cumulated with range-bucketed running totals.
     """
     d = _scores(spark, sf_dir).groupBy("score").agg(
         F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")
     )
-    w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    wl = Window.orderBy(F.col("score").desc())
-    tot = Window.partitionBy()
-    c = d.select(
-        "score",
-        F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-        F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"),
+    totals = F.broadcast(d.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).withColumn("_k", F.lit(0)))
+    cum = ST.running_totals(d, "score", ["pos", "neg"], descending=True)
+    c = cum.withColumn("_k", F.lit(0)).join(totals, "_k").select(
+        "score", "pos", "neg", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"), "P", "N"
     )
     c = c.withColumn("tpr", F.col("tp") / F.col("P")).withColumn("fpr", F.col("fp") / F.col("N")).withColumn(
         "prec", F.col("tp") / (F.col("tp") + F.col("fp"))
     )
-    c = c.withColumn("ptpr", F.coalesce(F.lag("tpr").over(wl), F.lit(0.0))).withColumn(
-        "pfpr", F.coalesce(F.lag("fpr").over(wl), F.lit(0.0))
-    ).withColumn("pprec", F.coalesce(F.lag("prec").over(wl), F.col("prec")))
+    # The previous threshold's totals are this one's minus this score's counts.
+    ptp, pfp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    c = c.withColumn("ptpr", ptp / F.col("P")).withColumn("pfpr", pfp / F.col("N")).withColumn(
+        "pprec", F.when(ptp + pfp > 0, ptp / (ptp + pfp)).otherwise(F.col("prec"))
+    )
     f1 = 2 * F.col("prec") * F.col("tpr") / (F.col("prec") + F.col("tpr"))
     c = c.withColumn("f1", F.when((F.col("prec") + F.col("tpr")) > 0, f1).otherwise(0.0))
     agg = c.agg(
