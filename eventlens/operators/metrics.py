@@ -74,7 +74,11 @@ class Metric:
         elif fn == "FIRST":
             if not self.order:
                 raise ValueError(f"metric {self.label}: FIRST needs an order column")
-            agg = F.min_by(masked(F.col(col)), masked(F.col(self.order)))
+            # Smallest order first, then non-null values, then the smallest value.
+            key = F.struct(
+                F.col(self.order).alias("o"), F.col(col).isNull().alias("n"), F.col(col).alias("v")
+            )
+            agg = F.min(masked(key))["v"]
         else:
             agg = F.sort_array(F.collect_list(masked(F.col(col))))
         return agg.alias(self.label)

@@ -16,6 +16,9 @@ FUNNEL_START_MS = 1772323200000  # 2026-03-01T00:00Z
 FUNNEL_END_MS = 1774742400000  # 2026-03-29T00:00Z
 FUNNEL_WINDOW_MS = DAY_MS
 SHOP_STEPS = ("pageview", "addCart", "order", "pay")
+# Partition column to bound by date, only for a store where it always equals
+# the UTC date of eventTime (not assumed here).
+DATE_PARTITION = None
 
 
 def shop_funnel(**overrides) -> fn.Funnel:
@@ -24,7 +27,7 @@ def shop_funnel(**overrides) -> fn.Funnel:
         end_ms=FUNNEL_END_MS,
         window_ms=FUNNEL_WINDOW_MS,
         actor=("deviceId",),
-        date_col="date",
+        date_col=DATE_PARTITION,
     )
     args.update(overrides)
     return fn.Funnel.of_events(SHOP_STEPS, **args)
@@ -84,7 +87,7 @@ def funnel_repeated_step(spark: SparkSession, sf_dir: str) -> DataFrame:
         start_ms=FUNNEL_START_MS,
         end_ms=FUNNEL_END_MS,
         window_ms=FUNNEL_WINDOW_MS,
-        date_col="date",
+        date_col=DATE_PARTITION,
     )
     return _as_actor(fn.depth_per_actor(_events(spark, sf_dir), f))
 
@@ -100,7 +103,7 @@ def funnel_negated_step(spark: SparkSession, sf_dir: str) -> DataFrame:
         start_ms=FUNNEL_START_MS,
         end_ms=FUNNEL_END_MS,
         window_ms=FUNNEL_WINDOW_MS,
-        date_col="date",
+        date_col=DATE_PARTITION,
     )
     return _as_actor(fn.depth_per_actor(_events(spark, sf_dir), f))
 

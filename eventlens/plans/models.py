@@ -653,9 +653,9 @@ def als_explicit(spark: SparkSession, sf_dir: str) -> DataFrame:
     for a seeded 20% of the ratings."""
     li = read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
     orders = read_table(spark, sf_dir, "orders").select("o_orderkey", "o_custkey")
-    ratings = li.join(orders, li["l_orderkey"] == orders["o_orderkey"]).groupBy("o_custkey", "l_partkey").agg(
-        F.avg("l_quantity").alias("rating")
-    )
+    ratings = li.join(orders, li["l_orderkey"] == orders["o_orderkey"]).where(
+        F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull() & F.col("l_quantity").isNotNull()
+    ).groupBy("o_custkey", "l_partkey").agg(F.avg("l_quantity").alias("rating"))
     test = F.pmod(F.xxhash64(F.lit(SEED), "o_custkey", "l_partkey"), F.lit(10)) < 2
     preds, model = explicit_factorisation(ratings, "o_custkey", "l_partkey", "rating", test)
     _save(model, spark, "als_explicit")
