@@ -7,7 +7,6 @@ one day; step 0 must happen in March 1-29 2026, later steps up to a day after.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.operators import funnel as fn
 from eventlens.tables import DAY_MS, read_table

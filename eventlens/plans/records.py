@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eventlens import runtime
 from eventlens.functions import scalars as X
-from eventlens.operators import metrics as M
 from eventlens.plans import charts
 from eventlens.sources import connectors, store, text, topic
 from eventlens.tables import read_table, utc_ms

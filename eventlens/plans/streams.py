@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from eventlens.functions import scalars as X
 from eventlens.operators import campaign as C
-from eventlens.sources import topic
 from eventlens.streaming import jobs, online, sinks
 from eventlens.streaming import sources as src
 from eventlens.tables import STORED_EVENT_SCHEMA, read_table

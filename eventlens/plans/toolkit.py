@@ -34,7 +34,6 @@ from eventlens import runtime
 from eventlens.functions import predicates as P
 from eventlens.functions import scalars as X
 from eventlens.operators import features as FT
-from eventlens.sources import store
 from eventlens.tables import DAY_MS, ms_to_date, ms_to_date_key, read_table
 
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import stats as ST
-from eventlens.operators import text as TX
 from eventlens.plans import analytics as plans
 from eventlens.tables import read_table
 from tests.oracle import assert_same, rows_of_spark

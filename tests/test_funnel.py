@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.operators import funnel as fn
 from eventlens.plans import funnels as plans

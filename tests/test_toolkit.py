@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.plans import toolkit as plans
 from tests.oracle import assert_same
