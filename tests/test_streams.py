@@ -100,3 +100,64 @@ def test_online_state_is_per_batch(spark, tmp_path):
     assert online.load_state(spark, root, 1) == {"weights": [1.0]}
     online.save_state(spark, root, 1, {"weights": [2.0]})
     assert online.load_state(spark, root, 5) == {"weights": [2.0]}
+
+
+def test_late_data_lower_bound_and_emission(spark, sf_mid):
+    import datetime as dt
+
+    from eventlens.tables import read_table
+
+    recs = read_table(spark, sf_mid, "event_messages").dropDuplicates(["kafka_partition", "kafka_offset"])
+    from eventlens.sources import topic
+
+    acc = topic.accepted_events(recs).select("kafka_partition", "kafka_offset", "eventTime", "siteId")
+    meta = recs.select("kafka_partition", "kafka_offset", "kafka_ts")
+    rows = sorted(
+        acc.join(meta, ["kafka_partition", "kafka_offset"]).collect(),
+        key=lambda r: (r.kafka_ts, r.kafka_partition, r.kafka_offset),
+    )
+    on_time, seen_max = {}, None
+    for r in rows:
+        if seen_max is None or r.eventTime >= seen_max - 300_000:
+            key = (r.eventTime // 30_000 * 30_000, r.siteId)
+            on_time[key] = on_time.get(key, 0) + 1
+        seen_max = r.eventTime if seen_max is None else max(seen_max, r.eventTime)
+    final_mark = max(r.eventTime for r in rows) - 300_000
+    epoch = dt.datetime(1970, 1, 1)
+    got = {
+        (int((r.window_start - epoch).total_seconds() * 1000), r.siteId): r.events
+        for r in plans.stream_late_data(spark, sf_mid).collect()
+    }
+    full = {
+        (int((r.window_start - epoch).total_seconds() * 1000), r.siteId): r.events
+        for r in plans.stream_tumbling_count(spark, sf_mid).collect()
+    }
+    for key, n in got.items():
+        assert on_time.get(key, 0) <= n <= full[key]
+    for key in on_time:
+        if key[0] + 30_000 <= final_mark:
+            assert key in got
+
+
+def test_watermark_drops_a_late_record(spark, tmp_path):
+    import datetime as dt
+
+    inp, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "ts timestamp, siteId string"
+    t0 = dt.datetime(2026, 3, 1, 12, 0, 0)
+    # Made-up arrivals: a batch, then one far ahead, then a record for an already closed window.
+    batches = [
+        [(t0, "s"), (t0 + dt.timedelta(seconds=5), "s")],
+        [(t0 + dt.timedelta(minutes=20), "s")],
+        [(t0 + dt.timedelta(seconds=10), "s")],
+    ]
+    os.makedirs(inp, exist_ok=True)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{inp}_{i}")
+        part = [f for f in os.listdir(f"{inp}_{i}") if f.endswith(".parquet")][0]
+        os.link(f"{inp}_{i}/{part}", f"{inp}/b{i}.parquet")
+        stream = spark.readStream.schema(schema).parquet(inp).withWatermark("ts", "5 minutes")
+        counts = jobs.windowed_counts(stream, "30 seconds", None, ["siteId"], "events")
+        sinks.batch_log(counts, out, ckpt, mode="append")
+    got = {r.window_start: r.events for r in sinks.read_log(spark, out).collect()}
+    assert got == {t0: 2}
