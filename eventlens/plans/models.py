@@ -760,7 +760,9 @@ def impute_geo(spark: SparkSession, sf_dir: str) -> DataFrame:
         "deviceId",
         F.coalesce("lat", "mlat").alias("lat"),
         F.coalesce("lgt", "mlgt").alias("lgt"),
-        (F.col("lat").isNull() | F.col("lgt").isNull()).alias("imputed"),
+        (
+            (F.col("lat").isNull() & F.col("mlat").isNotNull()) | (F.col("lgt").isNull() & F.col("mlgt").isNotNull())
+        ).alias("imputed"),
     )
 
 
@@ -883,3 +885,84 @@ SELECT userId, count(*) FILTER (WHERE feat) AS events,
        CASE WHEN count(*) FILTER (WHERE lab AND eventName = 'pay') > 0 THEN 1 ELSE 0 END AS label
 FROM r GROUP BY userId HAVING count(*) FILTER (WHERE feat) > 0
 """
+
+
+IMPUTE_GEO_SQL = """
+WITH p AS (SELECT list_transform(string_split(line, '|'), lambda x: trim(x)) AS f FROM device_lines),
+k AS (SELECT DISTINCT nullif(f[1], '') AS deviceId, nullif(f[2], '') AS ip, nullif(f[3], '') AS userAgent,
+        nullif(f[4], '') AS uaName, nullif(f[5], '') AS uaMajor, nullif(f[6], '') AS resolution,
+        nullif(f[7], '') AS language, nullif(f[8], '') AS netType, nullif(f[9], '') AS country,
+        nullif(f[10], '') AS plugin, nullif(f[11], '') AS continentCode, nullif(f[12], '') AS region,
+        nullif(f[13], '') AS city, TRY_CAST(f[14] AS DOUBLE) AS lat, TRY_CAST(f[15] AS DOUBLE) AS lgt
+      FROM p WHERE len(f) = 15 AND f[1] <> ''),
+m AS (SELECT avg(lat) AS mlat, avg(lgt) AS mlgt FROM k)
+SELECT deviceId, coalesce(lat, mlat) AS lat, coalesce(lgt, mlgt) AS lgt,
+       (lat IS NULL AND mlat IS NOT NULL) OR (lgt IS NULL AND mlgt IS NOT NULL) AS imputed
+FROM k, m
+"""
+
+
+def _eval_ranking_sql() -> str:
+    from eventlens.plans.records import ORDER_ITEMS_SQL
+
+    f, l, e = FT.FEATURE_START_MS, FT.LABEL_START_MS, FT.LABEL_END_MS
+    return f"""
+WITH oi AS ({ORDER_ITEMS_SQL}),
+o AS (SELECT * FROM oi WHERE eventName = 'order' AND userId IS NOT NULL AND sku IS NOT NULL),
+top AS (SELECT sku, row_number() OVER (ORDER BY count(*) DESC, sku) AS k FROM o
+        WHERE eventTime >= {f} AND eventTime < {l} GROUP BY sku ORDER BY count(*) DESC, sku LIMIT 10),
+rel AS (SELECT DISTINCT userId, sku FROM o WHERE eventTime >= {l} AND eventTime < {e}),
+users AS (SELECT userId, count(*) AS nrel FROM rel GROUP BY userId),
+hits AS (SELECT r.userId, t.k FROM rel r JOIN top t USING (sku)),
+ranked AS (SELECT userId, k, row_number() OVER (PARTITION BY userId ORDER BY k) AS upto FROM hits),
+per AS (SELECT u.userId,
+               coalesce((SELECT count(*) FROM hits h WHERE h.userId = u.userId), 0) / 10.0 AS p10,
+               coalesce((SELECT sum(upto / k) FROM ranked r WHERE r.userId = u.userId), 0) / u.nrel AS ap,
+               coalesce((SELECT sum(1 / log2(k + 1)) FROM hits h WHERE h.userId = u.userId), 0)
+                 / (SELECT sum(1 / log2(i + 1)) FROM range(1, least(u.nrel, 10) + 1) t(i)) AS ndcg
+        FROM users u)
+SELECT count(*) AS users, avg(p10) AS precision_at_10, avg(ap) AS map, avg(ndcg) AS ndcg_at_10 FROM per
+"""
+
+
+EVAL_RANKING_SQL = _eval_ranking_sql()
+
+EVAL_MULTICLASS_SQL = """
+WITH e AS (SELECT vec_id, label, unnest(embedding) AS x, generate_subscripts(embedding, 1) AS i FROM embeddings
+           WHERE label IS NOT NULL AND embedding IS NOT NULL),
+m AS (SELECT label AS cls, i, avg(x) AS m FROM e GROUP BY label, i),
+d AS (SELECT e.vec_id, e.label, m.cls, sum((e.x - m.m) * (e.x - m.m)) AS d2 FROM e JOIN m USING (i)
+      GROUP BY e.vec_id, e.label, m.cls),
+pred AS (SELECT vec_id, label, arg_min(cls, (d2, cls)) AS prediction FROM d GROUP BY vec_id, label),
+labels AS (SELECT DISTINCT cls AS label FROM m),
+acc AS (SELECT avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy FROM pred),
+per AS (SELECT l.label,
+               (SELECT count(*) FROM pred p WHERE p.label = l.label AND p.prediction = l.label) AS tp,
+               (SELECT count(*) FROM pred p WHERE p.prediction = l.label) AS predicted,
+               (SELECT count(*) FROM pred p WHERE p.label = l.label) AS actual FROM labels l)
+SELECT CAST(label AS INTEGER) AS label, tp, predicted, actual,
+       CASE WHEN predicted > 0 THEN tp / predicted END AS precision,
+       CASE WHEN actual > 0 THEN tp / actual END AS recall,
+       CASE WHEN predicted > 0 AND actual > 0 AND tp > 0
+            THEN 2 * (tp / predicted) * (tp / actual) / ((tp / predicted) + (tp / actual)) END AS f1,
+       accuracy
+FROM per, acc
+"""
+
+EVAL_REGRESSION_SQL = """
+WITH r AS (SELECT userId, eventTime, eventName,
+                  CASE WHEN json_valid(eventBody) AND json_type(eventBody) = 'OBJECT'
+                        AND json_type(eventBody, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                       THEN CAST(json_extract(eventBody, '$.amount') AS DOUBLE) END AS amount
+           FROM track_events WHERE userId IS NOT NULL),
+u AS (SELECT userId,
+             coalesce(sum(amount) FILTER (WHERE eventName = 'order' AND eventTime >= 1772323200000 AND eventTime < 1774396800000), 0.0) * 7 / 24 AS p,
+             coalesce(sum(amount) FILTER (WHERE eventName = 'order' AND eventTime >= 1774396800000 AND eventTime < 1775001600000), 0.0) AS a
+      FROM r GROUP BY userId
+      HAVING count(*) FILTER (WHERE eventTime >= 1772323200000 AND eventTime < 1774396800000) > 0),
+s AS (SELECT avg(a) AS ma FROM u)
+SELECT count(*) AS n, avg((p - a) * (p - a)) AS mse, sqrt(avg((p - a) * (p - a))) AS rmse, avg(abs(p - a)) AS mae,
+       CASE WHEN sum((a - ma) * (a - ma)) <> 0 THEN 1 - sum((p - a) * (p - a)) / sum((a - ma) * (a - ma)) END AS r2,
+       avg((p - ma) * (p - ma)) AS explained_variance
+FROM u, s
+"""
