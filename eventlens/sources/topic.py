@@ -108,6 +108,17 @@ def accepted_events(records: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def accepted_with_arrival(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """As :func:`accepted_events`, keeping the broker time ``kafka_ts`` of each record."""
+    c = classify(records, value_col).where(F.col("reason").isNull())
+    names = [n for n, _ in EVENT_FIELDS]
+    return c.select(
+        *names,
+        ms_to_date_key(F.col("eventTime")).alias("date"),
+        *[k for k in RECORD_KEYS + ["kafka_ts"] if k in records.columns],
+    )
+
+
 def rejected_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Rejected records with their reason."""
     c = classify(records, value_col).where(F.col("reason").isNotNull())

@@ -68,9 +68,10 @@ def once(records: DataFrame) -> DataFrame:
 
 
 def accepted(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Accepted events of a record stream, with an event-time timestamp ``ts``."""
+    """Accepted events of a record stream, with an event-time timestamp ``ts``
+    and the broker time ``kafka_ts`` when the records carry it."""
     recs = once(records) if dedupe else records
-    ev = topic.accepted_events(recs)
+    ev = topic.accepted_with_arrival(recs)
     return ev.withColumn("ts", F.timestamp_millis(F.col("eventTime")))
 
 

@@ -161,3 +161,29 @@ def test_watermark_drops_a_late_record(spark, tmp_path):
         sinks.batch_log(counts, out, ckpt, mode="append")
     got = {r.window_start: r.events for r in sinks.read_log(spark, out).collect()}
     assert got == {t0: 2}
+
+
+def test_session_state_survives_a_future_clock(spark, tmp_path):
+    import datetime as dt
+
+    gap = 1_800_000
+    inp, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "deviceId string, eventTime long, kafka_ts timestamp"
+    now = dt.datetime(2026, 3, 10)
+    base = 1773100800000
+    year = 365 * 86_400_000
+    # Made-up arrivals: a session, then an event stamped a year ahead, then a late event of the first session.
+    batches = [
+        [("d", base, now), ("d", base + gap, now)],
+        [("d", base + year, now + dt.timedelta(minutes=1))],
+        [("d", base + 2 * gap, now + dt.timedelta(hours=1))],
+    ]
+    os.makedirs(inp, exist_ok=True)
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{inp}_{i}")
+        part = [f for f in os.listdir(f"{inp}_{i}") if f.endswith(".parquet")][0]
+        os.link(f"{inp}_{i}/{part}", f"{inp}/b{i}.parquet")
+        stream = spark.readStream.schema(schema).parquet(inp)
+        sinks.batch_log(jobs.sessions(stream), out, ckpt, mode="update")
+    final = sorted(tuple(r) for r in jobs.final_sessions(sinks.read_log(spark, out)).collect())
+    assert final == [("d", base, base + 2 * gap, 3, 2 * gap), ("d", base + year, base + year, 1, 0)]
