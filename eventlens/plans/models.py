@@ -874,7 +874,7 @@ WITH r AS (SELECT *, eventTime >= 1772323200000 AND eventTime < 1774396800000 AS
                        THEN CAST(json_extract(eventBody, '$.amount') AS DOUBLE) END AS amount
            FROM track_events WHERE userId IS NOT NULL)
 SELECT userId, count(*) FILTER (WHERE feat) AS events,
-       count(DISTINCT CAST(to_timestamp(eventTime / 1000.0) AS DATE)) FILTER (WHERE feat) AS active_days,
+       count(DISTINCT (DATE '1970-01-01' + CAST(floor(eventTime / 86400000) AS INTEGER))) FILTER (WHERE feat) AS active_days,
        count(DISTINCT sessionId) FILTER (WHERE feat) AS sessions,
        count(*) FILTER (WHERE feat AND eventName = 'pageview') AS pageviews,
        count(*) FILTER (WHERE feat AND eventName = 'search') AS searches,

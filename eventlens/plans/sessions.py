@@ -68,7 +68,7 @@ SELECT deviceId, eventTime, eventName, CAST(session_no AS INTEGER) AS session_no
 SESSION_SUMMARY_SQL = f"""
 WITH s AS ({SESSIONIZE_SQL}),
 t AS (SELECT deviceId, session_start, max(eventTime) AS last_event, count(*) AS events FROM s GROUP BY deviceId, session_start)
-SELECT CAST(to_timestamp(session_start / 1000.0) AS DATE) AS day, count(*) AS sessions,
+SELECT (DATE '1970-01-01' + CAST(floor(session_start / 86400000) AS INTEGER)) AS day, count(*) AS sessions,
        count(*) FILTER (WHERE events = 1) AS bounces, avg(last_event - session_start) AS avg_duration_ms,
        count(DISTINCT deviceId) AS devices
 FROM t GROUP BY 1

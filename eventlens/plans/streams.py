@@ -316,7 +316,7 @@ def _accepted_sql() -> str:
     return f"""
 accepted AS (
   SELECT {', '.join(cols)},
-         CAST(strftime(to_timestamp(CAST(json_extract(value, '$.eventTime') AS BIGINT) / 1000.0), '%Y%m%d') AS BIGINT) AS date,
+         CAST(strftime((DATE '1970-01-01' + CAST(floor(CAST(json_extract(value, '$.eventTime') AS BIGINT) / 86400000) AS INTEGER)), '%Y%m%d') AS BIGINT) AS date,
          kafka_partition, kafka_offset
   FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM event_messages) r
   WHERE value IS NOT NULL AND json_valid(value) AND trim(value) <> '' AND json_type(value) = 'OBJECT'

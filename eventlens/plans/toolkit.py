@@ -454,3 +454,15 @@ SELECT uaMajor, CASE WHEN regexp_matches(trim(uaMajor), '^[+-]?\d+(\.\d*)?$')
                      THEN TRY_CAST(regexp_extract(trim(uaMajor), '^([+-]?\d+)', 1) AS INTEGER) END AS major
 FROM (SELECT DISTINCT uaMajor FROM track_events)
 """
+
+JSON_SCAN_SQL = "SELECT siteId, count(*) AS events, max(eventTime) AS last_time FROM track_events GROUP BY siteId"
+
+DATE_KEYS_SQL = """
+SELECT eventTime,
+       CAST(strftime((DATE '1970-01-01' + CAST(floor(eventTime / 86400000) AS INTEGER)), '%Y%m%d') AS BIGINT) AS date_key,
+       (DATE '1970-01-01' + CAST(floor(eventTime / 86400000) AS INTEGER)) AS day,
+       to_timestamp(floor(eventTime / 3600000) * 3600) AS hour,
+       eventTime + 86400000 AS next_day_time,
+       (eventTime - seStartTime) / 1000.0 AS elapsed_s
+FROM track_events
+"""

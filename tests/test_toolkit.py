@@ -16,6 +16,8 @@ from tests.oracle import assert_same
         (plans.filter_boolean_tree, plans.FILTER_BOOLEAN_TREE_SQL),
         (plans.math_arithmetic, plans.MATH_ARITHMETIC_SQL),
         (plans.cast_to_int, plans.CAST_TO_INT_SQL),
+        (plans.json_scan, plans.JSON_SCAN_SQL),
+        (plans.date_keys, plans.DATE_KEYS_SQL),
     ],
 )
 def test_toolkit_queries_match_sql(spark, sf_small, query, sql):
