@@ -81,3 +81,30 @@ def test_declared_query_validation(spark):
         bad.run({"t": df})
     with pytest.raises(ValueError):
         C.DeclaredQuery.from_spec({"from": "u", "group": {"aggs": [{"function": "count"}]}}).run({"t": df})
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
+    from pyspark.sql import types as T
+
+    from eventlens.plans import sessions, toolkit
+
+    def snap(df):
+        cols = []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, T.TimestampType):
+                cols.append(F.unix_micros(F.col(f.name)).alias(f.name))
+            elif isinstance(f.dataType, T.DateType):
+                cols.append(F.unix_date(F.col(f.name)).alias(f.name))
+            else:
+                cols.append(F.col(f.name))
+        return sorted(str(tuple(r)) for r in df.select(*cols).collect())
+
+    jobs = [plans.daily_metric_chart, plans.chart_time_grain, sessions.session_summary, toolkit.date_keys]
+    before = [snap(j(spark, sf_small)) for j in jobs]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [snap(j(spark, sf_small)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
