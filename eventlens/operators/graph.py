@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.components import connected_components
 from eventlens.runtime import RoundKeeper, cut_lineage
 
 DAMPING = 0.85
@@ -90,33 +91,12 @@ def undirected(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its component.
-
-    Min-label propagation: every round each vertex takes the smallest label
-    among itself and its neighbours. Returns (id, component).
-    """
-    und = cut_lineage(
-        undirected(edges).select(F.col("a").alias("x"), F.col("b").alias("y"))
-        .union(undirected(edges).select(F.col("b").alias("x"), F.col("a").alias("y")))
+def vertex_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest vertex id of its component: (id, component)."""
+    found = connected_components(edges, "src", "dst")
+    return vertices.select("id").join(found, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("component")
     )
-    keeper = RoundKeeper()
-    labels = keeper.keep(vertices.select("id", F.col("id").alias("label")), eager=True)
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["y"] == labels["id"]).groupBy(F.col("x").alias("id")).agg(
-            F.min("label").alias("offer")
-        )
-        new = labels.join(offers, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"),
-        )
-        new = keeper.keep(new)
-        changed = new.where("_changed").count()
-        keeper.settle()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def identity_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     vertices = ev.select(F.concat(F.lit("d:"), "deviceId").alias("id")).union(
         ev.where(F.col("userId").isNotNull()).select(F.concat(F.lit("u:"), "userId").alias("id"))
     ).distinct()
-    comp = G.connected_components(pairs, vertices)
+    comp = G.vertex_components(pairs, vertices)
     return comp.select(F.col("id").alias("vertex"), "component")
 
 

@@ -45,7 +45,7 @@ def test_pagerank_converged_near_fixed_point(spark, sf_small):
 def test_components_small_graph(spark):
     edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("x", "y")], "src string, dst string")
     verts = spark.createDataFrame([(v,) for v in "abcdxy"], "id string")
-    got = {r.id: r.component for r in G.connected_components(edges, verts).collect()}
+    got = {r.id: r.component for r in G.vertex_components(edges, verts).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "x": "x", "y": "x"}
 
 
