@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import stored
+from eventlens.llm.text import row_key, stored
 from eventlens.operators.components import connected_components
 
 #: Fingerprints looked at to plan the probes; the plan changes the work, never the result.
@@ -43,15 +43,18 @@ def fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """``(id, fp)`` of every row, ``fp`` as a signed long; a null or wordless text has fingerprint zero."""
+    """``(id, key, fp)`` of every row, ``fp`` as a signed long; a null or wordless text has fingerprint zero.
+
+    Equal rows share ``key``, which finds them again without holding the text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.fromiter((fingerprint(x.as_py() or b"", shingle) for x in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fp"])
+            prints = np.fromiter((fingerprint(x.as_py() or b"", shingle) for x in batch.column(2)), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))], ["id", "key", "fp"])
 
-    kept = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return kept.mapInArrow(run, "id long, fp long")
+    kept = docs.select(F.col(id_col).cast("long").alias("id"), row_key(id_col, text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
+    return kept.mapInArrow(run, "id long, key long, fp long")
 
 
 @dataclass(frozen=True)
@@ -133,10 +136,10 @@ def close_pairs(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``(id, fp, component)`` for every row: texts whose fingerprints link at ``distance`` bits or fewer.
+    """``(id, key, fp, root, component)`` for every row: texts whose fingerprints link at ``distance`` bits or fewer.
 
     ``component`` is the smallest id reachable over links, the row's own
-    included. Equal texts share a fingerprint and meet as one value, so a large
+    included, and ``root`` the smallest fingerprint. Equal texts share a fingerprint and meet as one value, so a large
     group of copies costs one row in the search. Null and empty texts have
     fingerprint zero and link like any other; a null id stays null and names no
     component unless no other id is in it. No rows give no rows.
@@ -146,4 +149,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = connected_components(close_pairs(values, distance)).withColumnRenamed("node", "fp").withColumnRenamed("component", "root")
     named = values.join(linked, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     least = named.groupBy("root").agg(F.min("least").alias("component"))
-    return prints.join(named.select("fp", "root").join(least, "root").select("fp", "component"), "fp").select("id", "fp", "component")
+    return prints.join(named.select("fp", "root").join(least, "root"), "fp").select("id", "key", "fp", "root", "component")
+
+
+def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of ``docs`` for every group of near duplicates: the one with the smallest id, a null id first."""
+    found = near_duplicates(docs, id_col, text_col, shingle, distance)
+    first = found.groupBy("root").agg(F.min(F.struct("id", "key")).alias("row")).select(F.col("row.key").alias("_key"))
+    return docs.withColumn("_key", row_key(id_col, text_col)).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

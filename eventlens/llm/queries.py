@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, fingerprints, language, packing, quality, topk_search, toxicity
-from eventlens.llm.text import table
+from eventlens.llm import bpe, fingerprints, language, lines, packing, passages, quality, suffixes, topk_search, toxicity
+from eventlens.llm.text import row_key, table
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +63,24 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = quality.judge(table(spark, sf_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return found.select(F.col("id").alias("doc_id"), *counts, "base_failed", "kept", "distance2")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without runs of 35 words found anywhere else."""
+    found = passages.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fuzzy_line_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the numbers of its lines that repeat a line kept elsewhere."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = lines.repeated_lines(docs).groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    every = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
+    removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
+    return every.join(found, "key", "left").select("doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed_lines"))
+
+
+def shared_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has."""
+    found = suffixes.remove_shared_strings(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))

@@ -12,7 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.runtime import new_run_dir
 
@@ -36,6 +37,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def row_key(*cols: str) -> Column:
+    """A number that equal rows share, to find a row again without holding its text."""
+    return F.xxhash64(F.lit("row"), *cols)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece hold about ``size`` bytes, or one long text."""
     for batch in batches:
