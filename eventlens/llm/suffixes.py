@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from eventlens.llm.text import byte_codes, bytes_of, row_key, slices, sliding_min, spans_hashed, stored, window_hashes
 
 #: Bytes of the k-mers at which suffixes start.
-KMER = 12
+KMER = 8
 #: Text bytes sorted into one run, text bytes whose suffixes one group gets, and strings compared at a time.
-RUN_BYTES, GROUP_BYTES, CHUNK = 4 << 20, 16 << 20, 2 << 20
+RUN_BYTES, GROUP_BYTES, CHUNK = (4 << 20) - 4096, 16 << 20, 1 << 19
 
 
 def sorted_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +93,13 @@ def _front_code(data: np.ndarray, found: dict[str, np.ndarray], rows: np.ndarray
     tails = grid[(columns >= shared[:, None]) & (columns < right[:, None])]
     before = found["anchor"][rows] - found["start"][rows]
     left = np.repeat(found["start"][rows] - np.r_[0, np.cumsum(before)[:-1]], before) + np.arange(before.sum())
-    return {"rows": rows, "shared": shared, "right": right.astype(np.uint8), "tails": tails, "before": before.astype(np.int32), "left": data[left]}
+    return {"rows": rows, "shared": shared, "tails": tails, "before": before.astype(np.int32), "left": data[left]}
 
 
 def _decode(run: dict[str, np.ndarray], length: int) -> np.ndarray:
     """Front-coded suffixes as rows of bytes."""
     columns, n = np.arange(length), len(run["shared"])
+    run["right"] = (length + run["n"] - 1 - run["before"]).astype(np.uint8)
     own = (columns >= run["shared"][:, None]) & (columns < run["right"][:, None])
     grid = np.zeros((n, length), np.uint8)
     grid[own] = run["tails"]
@@ -157,7 +158,7 @@ def shared_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) -> D
     groups = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3)
+        pack = zstandard.ZstdCompressor(level=6)
         for part in slices(batches, size=RUN_BYTES):
             data, offsets = bytes_of(part.column(2))
             found = _suffixes(data, offsets, length)
