@@ -23,7 +23,7 @@ from eventlens.llm.text import byte_codes, bytes_of, row_key, slices, sliding_mi
 #: Bytes of the k-mers at which suffixes start.
 KMER = 8
 #: Text bytes sorted into one run, text bytes whose suffixes one group gets, and strings compared at a time.
-RUN_BYTES, GROUP_BYTES, CHUNK = (4 << 20) - 4096, 16 << 20, 1 << 19
+RUN_BYTES, GROUP_BYTES, CHUNK = (2 << 20) - 4096, 8 << 20, 1 << 19
 
 
 def sorted_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
