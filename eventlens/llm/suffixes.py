@@ -23,7 +23,11 @@ from eventlens.llm.text import byte_codes, bytes_of, row_key, slices, sliding_mi
 #: Bytes of the k-mers at which suffixes start.
 KMER = 8
 #: Text bytes sorted into one run, text bytes whose suffixes one group gets, and strings compared at a time.
-RUN_BYTES, GROUP_BYTES, CHUNK = (2 << 20) - 4096, 8 << 20, 1 << 19
+RUN_BYTES, GROUP_BYTES, CHUNK = 8 << 20, 8 << 20, 1 << 18
+#: Text bytes that are turned into arrays of k-mers at a time.
+STEP_BYTES = (1 << 20) - 4096
+#: Slots in which frequent k-mers are marked, and text bytes that are looked at for it (they change the work, not the result).
+SLOTS, SAMPLE_BYTES = 1 << 20, 16 << 20
 
 
 def sorted_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +56,30 @@ def _words(grid: np.ndarray) -> np.ndarray:
     return wide.view(">u8").astype(np.uint64)
 
 
-def _suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
+def _slots(kmers: np.ndarray) -> np.ndarray:
+    return (kmers & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _frequent(texts: DataFrame, total: int) -> np.ndarray:
+    """Marks of the k-mers that are frequent in a hashed sample of the texts; they start a suffix only where no other can."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for part in slices(batches, size=STEP_BYTES):
+            seen += np.bincount(_slots(window_hashes(byte_codes(bytes_of(part.column(0))[0]), KMER)), minlength=SLOTS)
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["slot", "n"])
+
+    share = max(1, total // SAMPLE_BYTES)
+    sample = texts.where(F.pmod("_key", F.lit(share)) == 0).select("text")
+    often = 4 * min(total, SAMPLE_BYTES) // SLOTS + 8
+    marked = sample.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") > often).select("slot").toArrow()
+    marks = np.zeros(SLOTS, np.uint64)
+    marks[np.asarray(marked.column(0)).astype(np.int64)] = np.uint64(1 << 63)
+    return marks
+
+
+def _suffixes(data: np.ndarray, offsets: np.ndarray, length: int, marks: np.ndarray) -> dict[str, np.ndarray]:
     """Runs of neighbouring strings with the same least k-mer: first string, their number, the k-mer's place and text."""
     size = np.diff(offsets)
     valid = np.zeros(len(data) + 1, np.int32)
@@ -62,6 +89,7 @@ def _suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
     if not len(at):
         return {}
     kmers = window_hashes(byte_codes(data), KMER)
+    kmers = (kmers >> np.uint64(1)) | marks[_slots(kmers)]
     width = length - KMER + 1
     least = sliding_min(kmers, width)[at]
     begins = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)])
@@ -76,7 +104,20 @@ def _suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, n
         open_ = open_[~hit]
         if not len(open_):
             break
-    return {"start": start, "n": n, "anchor": anchor, "kmer": least, "doc": doc}
+    whole = spans_hashed(byte_codes(data), start, start + n + length - 1)
+    return {"start": start, "n": n, "anchor": anchor, "kmer": least, "doc": doc, "whole": whole}
+
+
+def _all_suffixes(data: np.ndarray, offsets: np.ndarray, length: int, marks: np.ndarray) -> dict[str, np.ndarray]:
+    """As :func:`_suffixes`, a few texts at a time to save memory."""
+    found, at = [], 0
+    while at < len(offsets) - 1:
+        upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, side="right")) - 1)
+        part = _suffixes(data[offsets[at] : offsets[upto]], offsets[at : upto + 1] - offsets[at], length, marks)
+        if part:
+            found.append(part | {"start": part["start"] + offsets[at], "anchor": part["anchor"] + offsets[at], "doc": part["doc"] + at})
+        at = upto
+    return {c: np.concatenate([x[c] for x in found]) for c in found[0]} if found else {}
 
 
 def _front_code(data: np.ndarray, found: dict[str, np.ndarray], rows: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -110,6 +151,23 @@ def _decode(run: dict[str, np.ndarray], length: int) -> np.ndarray:
     return grid
 
 
+def _strings(
+    grid: np.ndarray, left: np.ndarray, begin: np.ndarray, before: np.ndarray, right: np.ndarray, n: np.ndarray, rows: np.ndarray, length: int
+) -> np.ndarray:
+    """Hashes of all strings of some suffixes, each with the bytes before it put back."""
+    lefts, rights = before[rows].astype(np.int64), right[rows].astype(np.int64)
+    size = lefts + rights
+    first = np.cumsum(size) - size
+    text = np.zeros(size.sum(), np.uint8)
+    ramp = lambda count: np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    inner = ramp(lefts)
+    text[np.repeat(first, lefts) + inner] = left[np.repeat(begin[rows], lefts) + inner]
+    inner = ramp(rights)
+    text[np.repeat(first + lefts, rights) + inner] = grid[np.repeat(rows, rights), inner]
+    string = np.repeat(first, n[rows]) + ramp(n[rows].astype(np.int64))
+    return spans_hashed(byte_codes(text), string, string + length)
+
+
 def _earlier(runs: list[dict[str, np.ndarray]], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(key, start, n)`` of all strings that also start in a document with a smaller id."""
     grid = np.concatenate([_decode(r, length) for r in runs])
@@ -128,17 +186,11 @@ def _earlier(runs: list[dict[str, np.ndarray]], length: int) -> Iterator[tuple[n
         upto = max(int(np.searchsorted(rank, rank[min(upto, len(rank) - 1)])), int(np.searchsorted(rank, rank[at], side="right")))
         rows = order[at:upto] if upto < len(order) else order[at:]
         at += len(rows)
-        size = before[rows].astype(np.int64) + right[rows]
-        first = np.cumsum(size) - size
-        text = np.zeros(size.sum(), np.uint8)
-        inner = np.arange(len(text)) - np.repeat(first, size)
-        lefts = inner < np.repeat(before[rows], size)
-        text[lefts] = left[(np.repeat(begin[rows], size) + inner)[lefts]]
-        text[~lefts] = grid[np.repeat(rows, size)[~lefts], (inner - np.repeat(before[rows], size))[~lefts]]
         owner = np.repeat(np.arange(len(rows)), n[rows])
         step = np.arange(len(owner)) - np.repeat(np.cumsum(n[rows]) - n[rows], n[rows])
-        string = first[owner] + step
-        value = spans_hashed(byte_codes(text), string, string + length)
+        filled = np.cumsum(before[rows].astype(np.int64) + right[rows]) // STEP_BYTES
+        steps = np.split(rows, np.flatnonzero(np.diff(filled)) + 1)
+        value = np.concatenate([_strings(grid, left, begin, before, right, n, x, length) for x in steps])
         by = np.argsort(value)
         heads = np.flatnonzero(np.r_[True, value[by][1:] != value[by][:-1]])
         least = np.empty(len(by), doc.dtype)
@@ -155,19 +207,21 @@ def shared_ranges(docs: DataFrame, id_col: str, text_col: str, length: int) -> D
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         "_key", F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
-    groups = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(1, -(-total // GROUP_BYTES))
+    sent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, total))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=6)
         for part in slices(batches, size=RUN_BYTES):
             data, offsets = bytes_of(part.column(2))
-            found = _suffixes(data, offsets, length)
+            found = _all_suffixes(data, offsets, length, sent.value)
             if not found:
                 continue
             key, ids = np.asarray(part.column(0)), np.asarray(part.column(1))
             # a run whose words also stand in a smaller document of this slice is settled here
             doc = ids[found["doc"]]
-            whole = spans_hashed(byte_codes(data), found["start"], found["start"] + found["n"] + length - 1)
+            whole = found["whole"]
             by = np.lexsort((doc, whole))
             heads = np.flatnonzero(np.r_[True, whole[by][1:] != whole[by][:-1]])
             least = np.empty(len(by), doc.dtype)
