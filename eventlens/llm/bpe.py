@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(spec)
+
+
 class WordTable(dict):
     """Word to value; a missing word is made by ``make`` and kept until the table is full."""
 
@@ -128,7 +135,7 @@ def encode_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "
     sent = context.broadcast(spec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
+        encoder = shared_encoder(sent.value)
         for batch in batches:
             ids = [encoder.encode(w.as_py().encode()) for w in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
@@ -138,7 +145,7 @@ def encode_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "
     known = context.broadcast((table.column("word").to_pylist(), table.column("ids").to_pylist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
+        encoder = shared_encoder(sent.value)
         size = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = [encoder.tokenizer.id_to_token(i) or "" for i in range(size)]
         entry = lambda ids: (len(ids), " ".join(map(str, ids)), " ".join([pieces[i] for i in ids]))
@@ -158,6 +165,7 @@ def encode_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "
     return texts.mapInArrow(run, f"id {kind}, n_tokens long, ids string, decoded string")
 
 
+@lru_cache(maxsize=2)
 def token_bytes(encoder: WordEncoder) -> WordTable:
     """Word to its ids as little-endian unsigned 32-bit numbers."""
     return WordTable(lambda w: np.array(encoder.encode(w), "<u4").tobytes())

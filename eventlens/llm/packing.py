@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.bpe import WordEncoder, default_tokenizer, read_spec, token_bytes
+from eventlens.llm.bpe import default_tokenizer, read_spec, shared_encoder, token_bytes
 from eventlens.llm.text import slices, stored
 
 DIMENSIONS, BITS = 4, 12
@@ -51,7 +51,7 @@ def tokenized(docs: DataFrame, tokenizer: str | None, id_col: str, text_col: str
     sent = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer or default_tokenizer()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
+        encoder = shared_encoder(sent.value)
         known = token_bytes(encoder)
         size = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
         axes = np.random.default_rng(5).standard_normal((max(size, end_id + 1), DIMENSIONS)).astype(np.float32)
