@@ -33,7 +33,7 @@ def to_hex(c: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0x"), F.lower(F.hex(c.cast("long")))), F.lit(""))
 
 
-_EMAIL_SHAPE = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+_EMAIL_SHAPE = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
 def normalise_email(c: Column) -> Column:
@@ -65,6 +65,17 @@ def json_event(cols: list[str] | None = None) -> Column:
 # --- cart and order bodies -------------------------------------------------
 
 
+def whole_json(text: Column) -> Column:
+    """A text as a VARIANT if all of it is one JSON value, else null.
+
+    The parser ignores what follows a value, so the text is read inside an object
+    and inside an array: nothing but a single value fits into both.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(alone, F.variant_get(inside, "$.v", "variant"))
+
+
 def _vtype(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
@@ -115,7 +126,7 @@ def order_items(events: DataFrame, body_col: str = "eventBody", keep: list[str]
         )
         return F.when(valid, F.struct(F.variant_get(v, "$.orderId", "string").alias("order_id"), rows.alias("items")))
 
-    decoded = let(F.try_parse_json(F.col(body_col)), decode)
+    decoded = let(whole_json(F.col(body_col)), decode)
     df = spread(events).select(*keep, F.inline(F.array(decoded.alias("d"))))
     return df.where(F.col("order_id").isNotNull()).select(*keep, "order_id", F.inline("items"))
 
@@ -130,7 +141,7 @@ def body_amount(body: Column) -> Column:
             F.try_variant_get(v, "$.amount", "double"),
         )
 
-    return let(F.try_parse_json(body), amount)
+    return let(whole_json(body), amount)
 
 
 def body_string_field(body: Column, field: str) -> Column:
@@ -143,7 +154,7 @@ def body_string_field(body: Column, field: str) -> Column:
             F.try_variant_get(v, f"$.{field}", "string"),
         )
 
-    return let(F.try_parse_json(body), get)
+    return let(whole_json(body), get)
 
 
 # --- URL directory trees ---------------------------------------------------

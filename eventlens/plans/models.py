@@ -441,13 +441,13 @@ def eval_binary(spark: SparkSession, sf_dir: str) -> DataFrame:
     c = cum.withColumn("_k", F.lit(0)).join(totals, "_k").select(
         "score", "pos", "neg", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"), "P", "N"
     )
-    c = c.withColumn("tpr", F.col("tp") / F.col("P")).withColumn("fpr", F.col("fp") / F.col("N")).withColumn(
+    c = c.withColumn("tpr", F.try_divide("tp", "P")).withColumn("fpr", F.try_divide("fp", "N")).withColumn(
         "prec", F.col("tp") / (F.col("tp") + F.col("fp"))
     )
     # The previous threshold's totals are this one's minus this score's counts.
     ptp, pfp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
-    c = c.withColumn("ptpr", ptp / F.col("P")).withColumn("pfpr", pfp / F.col("N")).withColumn(
-        "pprec", F.when(ptp + pfp > 0, ptp / (ptp + pfp)).otherwise(F.col("prec"))
+    c = c.withColumn("ptpr", F.try_divide(ptp, F.col("P"))).withColumn("pfpr", F.try_divide(pfp, F.col("N"))).withColumn(
+        "pprec", F.when(ptp + pfp > 0, F.try_divide(ptp, ptp + pfp)).otherwise(F.col("prec"))
     )
     f1 = 2 * F.col("prec") * F.col("tpr") / (F.col("prec") + F.col("tpr"))
     c = c.withColumn("f1", F.when((F.col("prec") + F.col("tpr")) > 0, f1).otherwise(0.0))
@@ -610,8 +610,8 @@ def sku_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     sig = _order_items(spark, sf_dir).where(
         F.col("userId").isNotNull() & F.col("sku").isNotNull() & F.col("eventName").isin("addCart", "order")
     ).groupBy("userId", "sku").agg(F.count(F.lit(1)).cast("float").alias("n"))
-    users = runtime.cut_lineage(sig.select("userId").distinct().withColumn("uid", F.monotonically_increasing_id().cast("int")))
-    skus = runtime.cut_lineage(sig.select("sku").distinct().withColumn("iid", F.monotonically_increasing_id().cast("int")))
+    users = runtime.dense_ids(sig.select("userId").distinct(), "uid")
+    skus = runtime.dense_ids(sig.select("sku").distinct(), "iid")
     data = sig.join(users, "userId").join(skus, "sku")
     als = ALS(rank=10, implicitPrefs=True, userCol="uid", itemCol="iid", ratingCol="n", seed=SEED, coldStartStrategy="drop")
     model = als.fit(data)

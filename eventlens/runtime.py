@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,6 +39,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def dense_ids(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with an int column that numbers its rows from 0 without gaps, however many partitions it has."""
+    rows = cut_lineage(df.select(*df.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")))
+    offsets, before = [], 0
+    for part, count, first in sorted(rows.groupBy("_part").agg(F.count("*"), F.min("_row")).collect()):
+        offsets.append((part, before - first))
+        before += count
+    shift = F.broadcast(df.sparkSession.createDataFrame(offsets, "_part int, _shift long"))
+    return rows.join(shift, "_part").select(*df.columns, (F.col("_row") + F.col("_shift")).cast("int").alias(name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow input over the cluster before CPU-heavy per-row work.
 

@@ -93,4 +93,4 @@ def access_log_stats(lines: DataFrame) -> DataFrame:
 
 def access_time_ms(time_text):
     """Epoch ms of ``dd/MMM/yyyy:HH:mm:ss +0000`` log times."""
-    return F.unix_millis(F.to_timestamp(time_text, "dd/MMM/yyyy:HH:mm:ss Z"))
+    return F.unix_millis(F.try_to_timestamp(time_text, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))

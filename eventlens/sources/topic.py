@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.scalars import let
+from eventlens.functions.scalars import let, whole_json
 from eventlens.runtime import spread
 from eventlens.tables import EVENT_FIELDS, EVENT_SCHEMA, ms_to_date_key
 
@@ -50,26 +50,15 @@ def _type_ok(name: str, dtype: T.DataType, t: Column) -> Column:
 
 
 def field_types(v: Column) -> Column:
-    """Map of each top-level field of a JSON object variant to its JSON type name.
-
-    One ``schema_of_variant`` call per record gives ``OBJECT<k: T, ...>``;
-    nested ``<...>`` groups are removed so only top-level keys remain. Values
-    that are not objects give null.
-    """
-    kind = F.schema_of_variant(v)
-    inner = F.regexp_extract(kind, r"^OBJECT<(.*)>$", 1)
-    for _ in range(6):
-        inner = F.regexp_replace(inner, r"<[^<>]*>", "")
-    return F.when(kind.startswith("OBJECT"), F.when(inner == "", F.create_map()).otherwise(
-        F.str_to_map(inner, F.lit(", "), F.lit(": "))
-    ))
+    """JSON type name of each known event field of a variant; null where it is absent."""
+    return F.struct(*[F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")).alias(name) for name, _ in EVENT_FIELDS])
 
 
 def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded event fields and a ``reason`` (null when accepted).
 
-    Each value is parsed once into a VARIANT, its top-level JSON types are
-    read from one type map, and accepted values come from one typed
+    Each value is parsed into a VARIANT, the types of the known fields are looked
+    up in it, unknown fields are ignored, and accepted values come from one typed
     ``from_json``. The decoded struct leaves through a generator, so no later
     step recomputes it.
     """
@@ -92,7 +81,7 @@ def classify(records: DataFrame, value_col: str = "value") -> DataFrame:
         bound = F.struct(v.alias("v"), F.schema_of_variant(v).alias("k"), field_types(v).alias("t"))
         return let(bound, check)
 
-    decoded = let(F.try_parse_json(F.col(value_col)), decode)
+    decoded = let(whole_json(F.col(value_col)), decode)
     out = spread(records).select(*records.columns, F.inline(F.array(decoded)))
     return out.select(*records.columns, "reason", *[F.col("e")[name].alias(name) for name, _ in EVENT_FIELDS])
 

@@ -24,10 +24,6 @@ TOPIC_SCHEMA = T.StructType(
 )
 LINES_SCHEMA = T.StructType([T.StructField("line", T.StringType())])
 
-# Redelivered copies carry the broker time of the original, so deduplicating
-# within a watermark on broker time keeps the state bounded.
-REDELIVERY_HORIZON = "1 day"
-
 
 def kafka_records(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
     """Records of Kafka topics with the topic-table column names (needs the Kafka connector)."""
@@ -61,10 +57,12 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.Struct
 
 
 def once(records: DataFrame) -> DataFrame:
-    """Each (partition, offset) once, with state bounded by broker time."""
-    return records.withWatermark("kafka_ts", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(
-        topic.RECORD_KEYS
-    )
+    """Each (partition, offset) once, however late its first delivery comes.
+
+    The state keeps the two numbers of every record seen and has no time limit, so
+    a partition that lags behind the others loses nothing.
+    """
+    return records.dropDuplicates(topic.RECORD_KEYS)
 
 
 def accepted(records: DataFrame, dedupe: bool = True) -> DataFrame:

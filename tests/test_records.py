@@ -96,3 +96,15 @@ def test_url_tree_single_url(spark):
     df = spark.createDataFrame([("http://h.example/a/b.html",), ("http://h.example",), ("http://h.example/a/a/x",)], "url string")
     got = {(r.host, tuple(r.path)): r.pages for r in X.url_tree(df).collect()}
     assert got == {("h.example", ()): 2, ("h.example", ("a",)): 2}
+
+
+def test_odd_json_around_an_event(spark):
+    """Made-up records: text after the object is not JSON; unknown fields of any name and depth are ignored."""
+    deep = "1"
+    for _ in range(9):
+        deep = '{"p, q": ' + deep + ', "p, r": 2}'
+    good = ['{"eventTime": 5}', '{"eventTime": 5, "x": ' + deep + "}", '{"eventTime": 5, "p, q": 1, "p, r": "<"}']
+    bad = ['{"eventTime": 5} xyz', '{"eventTime": 5}],[2', '{"eventTime": 5}} , {', "", "1,2"]
+    table = spark.createDataFrame([(0, i, v) for i, v in enumerate(good + bad)], "kafka_partition int, kafka_offset long, value string")
+    got = {r.kafka_offset: r.reason for r in topic.classify(table).collect()}
+    assert [got[i] for i in range(len(good + bad))] == [None] * len(good) + ["not_json"] * len(bad)

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 import os
 
@@ -187,3 +188,17 @@ def test_session_state_survives_a_future_clock(spark, tmp_path):
         sinks.batch_log(jobs.sessions(stream), out, ckpt, mode="update")
     final = sorted(tuple(r) for r in jobs.final_sessions(sinks.read_log(spark, out)).collect())
     assert final == [("d", base, base + 2 * gap, 3, 2 * gap), ("d", base + year, base + year, 1, 0)]
+
+
+def test_a_lagging_partition_loses_nothing(spark, tmp_path):
+    """Made-up deliveries: partition 1 runs days behind, and a record comes again three days later."""
+    day = lambda n: dt.datetime(2026, 3, n, 12, 0)
+    batches = [[(0, 1, day(5))], [(0, 2, day(6)), (1, 1, day(2))], [(1, 2, day(3)), (0, 1, day(5)), (1, 1, day(2))]]
+    schema = "kafka_partition int, kafka_offset long, kafka_ts timestamp"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = src.once(spark.readStream.schema(schema).parquet(str(tmp_path / "in")))
+        out = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+        out.start(str(tmp_path / "out")).awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).select("kafka_partition", "kafka_offset").collect()
+    assert sorted(map(tuple, got)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
