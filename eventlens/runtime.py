@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,19 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+@cache
+def _private_root() -> str:
+    return tempfile.mkdtemp(prefix="eventlens-")
+
+
 def state_root(spark: SparkSession) -> str:
-    """The shared state folder of this session, set once if unset."""
+    """The shared state folder of this session; a local session without one gets a private folder."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="eventlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        root = _private_root()
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
