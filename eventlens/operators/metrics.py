@@ -19,6 +19,7 @@ from eventlens.tables import DAY_MS, date_key_of, ms_to_date
 
 FUNCTIONS = ("COUNT", "SUM", "AVG", "MIN", "MAX", "UNIQUE_COUNT", "FIRST", "COLLECT_LIST")
 GRAINS = ("SECOND", "MINUTE", "HOUR", "DAY", "WEEK", "MONTH")
+_UNIT_MS = {"SECOND": 1000, "MINUTE": 60_000, "HOUR": 3_600_000}
 _COUNTING = ("COUNT", "UNIQUE_COUNT")
 
 
@@ -104,7 +105,7 @@ def period_start(ms: Column, grain: str) -> Column:
         return F.date_from_unix_date(monday)
     if g == "MONTH":
         return F.trunc(ms_to_date(ms), "month")
-    unit = {"SECOND": 1000, "MINUTE": 60_000, "HOUR": 3_600_000}[g]
+    unit = _UNIT_MS[g]
     return F.timestamp_millis(F.floor(ms / F.lit(unit)).cast("long") * F.lit(unit))
 
 
@@ -130,6 +131,10 @@ def day_range_filter(time_col: str, first: _dt.date, last: _dt.date, date_col: s
 
 def _frame(spark, first: _dt.date, last: _dt.date, grain: str, name: str) -> DataFrame:
     """One row per period from the period of ``first`` to that of ``last``."""
+    if grain.upper() in _UNIT_MS:
+        unit, epoch = _UNIT_MS[grain.upper()], _dt.date(1970, 1, 1)
+        begin, end = (first - epoch).days * DAY_MS, ((last - epoch).days + 1) * DAY_MS
+        return spark.range(begin, end, unit).select(F.timestamp_millis("id").alias(name))
     step = {"DAY": "1 day", "WEEK": "7 days", "MONTH": "1 month"}[grain.upper()]
     lo = _period_of_date(first, grain)
     hi = _period_of_date(last, grain)
@@ -191,6 +196,27 @@ def chart(
     return agg.select(period_name, *dims, *labels)
 
 
+def weekly_retention(events: DataFrame, actor: str, first: _dt.date, last: _dt.date, *, time_col: str = "eventTime") -> DataFrame:
+    """How many actors first seen in each week come back in every later week of a closed range of days.
+
+    A row per week with new actors and each week from it to the last of the
+    range: ``cohort_week, weeks_after, devices, active, rate``. Rows without an
+    actor are ignored; repeated rows change nothing.
+    """
+    seen = events.where(day_range_filter(time_col, first, last, None) & F.col(actor).isNotNull())
+    # an actor's set has at most one entry a week of the range
+    actors = seen.groupBy(actor).agg(F.collect_set(period_start(F.col(time_col), "WEEK")).alias("weeks"))
+    visits = actors.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    active = visits.groupBy("cohort_week", "week").agg(F.count("*").alias("active"))
+    cohorts = active.where("week = cohort_week").select("cohort_week", F.col("active").alias("devices"))
+    weeks = F.sequence("cohort_week", F.lit(_period_of_date(last, "WEEK")), F.expr("interval 7 days"))
+    grid = cohorts.select("cohort_week", "devices", F.posexplode(weeks).alias("weeks_after", "week"))
+    back = F.coalesce("active", F.lit(0).cast("long"))
+    return grid.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", "weeks_after", "devices", back.alias("active"), (back / F.col("devices")).alias("rate")
+    )
+
+
 def on_days(
     events: DataFrame,
     metrics: list[Metric],

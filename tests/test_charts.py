@@ -16,6 +16,8 @@ from tests.oracle import assert_same
         (plans.daily_metric_chart, plans.DAILY_METRIC_CHART_SQL),
         (plans.daily_dimension_chart, plans.DAILY_DIMENSION_CHART_SQL),
         (plans.chart_time_grain, plans.CHART_TIME_GRAIN_SQL),
+        (plans.chart_hourly, plans.CHART_HOURLY_SQL),
+        (plans.weekly_retention, plans.WEEKLY_RETENTION_SQL),
         (plans.catalogue_chart, plans.CATALOGUE_CHART_SQL),
         (plans.declared_query, plans.DECLARED_QUERY_SQL),
         (plans.filtered_metrics, plans.FILTERED_METRICS_SQL),
