@@ -87,7 +87,8 @@ def resolve_input(source, tables: dict[str, DataFrame]) -> DataFrame:
 class DeclaredQuery:
     """``from`` a table, ``filter``, ``group`` by columns with aggregates,
     ``sorts`` and ``limit`` (0 means none). ``rank`` numbers the output rows
-    in sort order when ``rank_column`` is set."""
+    in sort order when ``rank_column`` is set. ``constants`` are columns that
+    hold the same value in every output row."""
 
     table: object
     filter: object
@@ -96,6 +97,7 @@ class DeclaredQuery:
     sorts: tuple[Sort, ...] = ()
     limit: int = 0
     rank_column: str | None = "rank"
+    constants: tuple[tuple[str, object], ...] = ()
 
     @staticmethod
     def from_spec(spec) -> "DeclaredQuery":
@@ -116,6 +118,7 @@ class DeclaredQuery:
             aggs=aggs,
             sorts=sorts,
             limit=int(spec.get("limit", 0) or 0),
+            constants=tuple((spec.get("constants") or {}).items()),
         )
 
     def validate(self, tables: dict[str, DataFrame]) -> DataFrame:
@@ -136,6 +139,9 @@ class DeclaredQuery:
         for s in self.sorts:
             if s.column not in labels and s.column not in self.group:
                 raise ValueError(f"sort column {s.column!r} is neither a group column nor a metric")
+        for name, _ in self.constants:
+            if name in labels or name in self.group or name == self.rank_column:
+                raise ValueError(f"constant {name!r} has the name of another column")
         if self.limit < 0:
             raise ValueError("limit must not be negative")
         return df
@@ -145,7 +151,7 @@ class DeclaredQuery:
         metric_cols = [
             M.Metric(a.label, a.function, a.column).to_column() for a in self.aggs
         ]
-        out = df.groupBy(*self.group).agg(*metric_cols)
+        out = df.groupBy(*self.group).agg(*metric_cols).withColumns({name: F.lit(value) for name, value in self.constants})
         order = []
         for s in self.sorts:
             c = F.col(s.column)
@@ -163,7 +169,7 @@ class DeclaredQuery:
         ranked = out.withColumn(self.rank_column, F.row_number().over(Window.orderBy(*order)))
         if self.limit:
             ranked = ranked.where(F.col(self.rank_column) <= self.limit)
-        return ranked.select(self.rank_column, *self.group, *[a.label for a in self.aggs])
+        return ranked.select(self.rank_column, *self.group, *[a.label for a in self.aggs], *[name for name, _ in self.constants])
 
 
 # --- the metric catalogue --------------------------------------------------

@@ -4,7 +4,8 @@ Graphs are ``edges(src, dst)`` DataFrames with optional vertex tables.
 Iterative algorithms join a per-vertex state to the edges once per round,
 aggregate with map-side combine, and cut lineage every round with a
 reliable checkpoint so the plan (and a lost executor's recomputation) stays
-one round deep. Each loop has a round limit and reports whether it converged.
+one round deep. Loops end when a round finds nothing new; page rank also has a round
+limit and reports whether it converged.
 """
 
 from __future__ import annotations
@@ -138,14 +139,14 @@ def triangles(edges: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(edges: DataFrame, source: str, vertices: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: str, vertices: DataFrame) -> DataFrame:
     """Unit-weight distances from ``source`` (breadth-first); unreachable gets +inf."""
     spark = edges.sparkSession
     links = cut_lineage(edges.select("src", "dst").repartition("src"))
     seen, front = RoundKeeper(), RoundKeeper()
     visited = seen.keep(spark.createDataFrame([(source, 0)], "id string, dist long"), eager=True)
     frontier = visited
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(links, frontier["id"] == links["src"]).select(
             F.col("dst").alias("id"), (F.col("dist") + 1).alias("dist")
         ).distinct()
@@ -157,21 +158,19 @@ def shortest_paths(edges: DataFrame, source: str, vertices: DataFrame, max_round
         visited = seen.keep(visited.unionByName(fresh), eager=True)
         seen.settle()
         frontier = fresh
-    else:
-        raise RuntimeError(f"search did not finish within {max_rounds} rounds")
     everyone = vertices.select("id").union(spark.createDataFrame([(source,)], "id string")).distinct()
     return everyone.join(visited, "id", "left").select(
         "id", F.coalesce(F.col("dist").cast("double"), F.lit(float("inf"))).alias("distance")
     )
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) with a directed path of one or more edges (semi-naive)."""
     links = cut_lineage(edges.select(F.col("src").alias("mid"), F.col("dst").alias("to")).distinct())
     known, front = RoundKeeper(), RoundKeeper()
     paths = known.keep(edges.select("src", "dst").distinct(), eager=True)
     delta = paths
-    for _ in range(max_rounds):
+    while True:
         step = delta.join(links, delta["dst"] == links["mid"]).select("src", F.col("to").alias("dst")).distinct()
         fresh = front.keep(step.join(paths, ["src", "dst"], "left_anti"))
         found = fresh.count()
@@ -181,7 +180,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         paths = known.keep(paths.unionByName(fresh), eager=True)
         known.settle()
         delta = fresh
-    raise RuntimeError(f"closure did not finish within {max_rounds} rounds")
 
 
 def richer_referrers(edges: DataFrame, weight: DataFrame) -> DataFrame:

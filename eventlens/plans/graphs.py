@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from eventlens.operators import graph as G
 from eventlens.runtime import cut_lineage
 from eventlens.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 SHOP_HOME = "https://shop.example"
 
 
@@ -22,8 +26,9 @@ def graph_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def graph_pagerank_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """PageRank of every page, iterated until no rank moves more than 0.001."""
+    """PageRank of every page, iterated until no rank moves more than 0.001, or 100 rounds; the log says which."""
     result = G.pagerank_until(_edges(spark, sf_dir), tol=0.001, max_rounds=100)
+    LOG.log(logging.INFO if result.converged else logging.WARNING, "page rank: converged=%s after %d rounds", result.converged, result.rounds)
     return result.ranks.select(F.col("id").alias("url"), "rank")
 
 

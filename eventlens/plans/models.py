@@ -19,7 +19,6 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans, LDA
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     PCA,
     RegexTokenizer,
@@ -167,10 +166,15 @@ def _standardised(spark, sf_dir) -> DataFrame:
 def user_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five k-means segments on standardised features, with distance to the centre.
 
-    The within-cluster cost is saved beside the model.
+    The within-cluster cost is saved beside the model. Starts are tried until one
+    settles within 20 rounds, so that every centre is the mean of its users; if none
+    of the twelve does, the last one is used.
     """
-    data = _standardised(spark, sf_dir)
-    model = KMeans(k=5, seed=SEED, maxIter=20, featuresCol="features").fit(data)
+    data = runtime.cut_lineage(_standardised(spark, sf_dir))
+    for seed in range(SEED, SEED + 12):
+        model = KMeans(k=5, seed=seed, maxIter=20, tol=0.0, featuresCol="features").fit(data)
+        if model.summary.numIter < 20:
+            break
     path = _save(model, spark, "user_segments")
     spark.createDataFrame([(float(model.summary.trainingCost),)], "cost double").write.mode("overwrite").parquet(
         path + "_cost"
@@ -786,11 +790,13 @@ def text_quality_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lda_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten topics of document texts and each document's topic mixture."""
+    """Ten topics of document texts and each document's topic mixture.
+
+    Words are hashed to 65,536 features, so none is left out and the model's size is fixed.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+").transform(docs)
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=5000, minDF=2).fit(words)
-    vec = cv.transform(words)
+    vec = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16).transform(words)
     model = LDA(k=10, maxIter=20, seed=SEED, optimizer="online").fit(vec)
     _save(model, spark, "lda_topics")
     return model.transform(vec).select("doc_id", vector_to_array("topicDistribution").alias("topics"))

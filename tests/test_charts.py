@@ -85,6 +85,14 @@ def test_declared_query_validation(spark):
         C.DeclaredQuery.from_spec({"from": "u", "group": {"aggs": [{"function": "count"}]}}).run({"t": df})
 
 
+def test_declared_query_adds_constants(spark):
+    spec = {"from": "t", "group": {"columns": ["k"], "aggs": [{"function": "count", "as": "n"}]}, "constants": {"source": "web", "weight": 2}}
+    rows = C.DeclaredQuery.from_spec(spec).run({"t": spark.createDataFrame([("a",), ("a",), ("b",)], "k string")}).collect()
+    assert sorted((r.k, r.n, r.source, r.weight) for r in rows) == [("a", 2, "web", 2), ("b", 1, "web", 2)]
+    with pytest.raises(ValueError):
+        C.DeclaredQuery.from_spec(spec | {"constants": {"n": 1}}).run({"t": spark.createDataFrame([("a",)], "k string")})
+
+
 def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
     from pyspark.sql import types as T
 
