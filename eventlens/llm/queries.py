@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, fingerprints, language, lines, packing, passages, quality, suffixes, topk_search, toxicity
+from eventlens.llm import bpe, byte_bpe, fingerprints, language, lines, merkle, packing, passages, periodic, quality, suffixes, topk_search, toxicity
 from eventlens.llm.text import row_key, table
 
 
@@ -84,3 +84,31 @@ def shared_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier document has."""
     found = suffixes.remove_shared_strings(table(spark, sf_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes that they decode to."""
+    found = byte_bpe.decode(byte_bpe.encode(table(spark, sf_dir, "documents")))
+    ids = F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256")
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), ids, F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and digests of all runs and of the text without repeats."""
+    turns = lambda a, b: a["length"] * b["period"] - b["length"] * a["period"]
+    order = lambda a, b: F.coalesce(*[F.when(x != 0, F.signum(x).cast("int")) for x in (turns(b, a), a["start"] - b["start"], a["period"] - b["period"])], F.lit(0))
+    best = F.get(F.array_sort("runs", order), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return periodic.collapse_runs(docs).withColumn("best", best).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Each document's place in the manifest, a digest of its proof, and whether its text as received (``received_text``) still proves the root."""
+    found = merkle.prove(docs, ["doc_id", "source", "lang", "n_chars", "text"], received={"text": "received_text"})
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    found = found.withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
+    return found.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
