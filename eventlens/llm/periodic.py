@@ -180,7 +180,7 @@ def _repeating_stretches(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarra
     probe = window_hashes(hashes, PROBE)
     at = np.flatnonzero(doc[: len(probe)] == doc[PROBE - 1 :]) if len(probe) else np.zeros(0, np.int64)
     stretch, again = doc, np.zeros(len(at), bool)
-    while not again.all():
+    while len(at) and not again.all():
         order = at[np.lexsort((probe[at], stretch[at]))]
         twin = (probe[order[1:]] == probe[order[:-1]]) & (stretch[order[1:]] == stretch[order[:-1]])
         again = np.r_[twin, False] | np.r_[False, twin]

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -28,20 +29,25 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library, monkeypatc
     want = [(i, library.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows]
     assert sorted((r.id, list(r.ids), bytes(r.decoded)) for r in got) == sorted(want)
     assert byte_bpe.encode(docs.limit(0)).count() == 0
+    monkeypatch.setattr(byte_bpe, "LONG", 100)
+    monkeypatch.setattr(byte_bpe, "LONG_PIECES", 7)
+    one = byte_bpe.encode(docs.where("length(text) = 20000"))
+    assert list(one.first().ids) == library.encode_ordinary(next(t for t in TEXTS if t and len(t) == 20000))
 
 
 def test_leftmost_least_pair_merges_first(library):
     with open(byte_bpe.default_ranks(), "rb") as f:
         ranks = byte_bpe.parse_ranks(f.read())
-    for _ in range(400):
-        piece = "".join(RANDOM.choice("aenrst") for _ in range(RANDOM.randint(1, 70)))
-        assert byte_bpe.merge_pairs(piece.encode(), ranks) == library.encode_ordinary(piece)
+    pieces = ["".join(RANDOM.choice("aenrst") for _ in range(RANDOM.randint(1, 70))) for _ in range(2000)] + ["e", "en" * 20000]
+    assert byte_bpe.Merger(ranks).encode([p.encode() for p in pieces]) == [np.array(library.encode_ordinary(p), np.int32).tobytes() for p in pieces]
 
 
 def test_full_tables_forget_nothing_needed(library, monkeypatch):
     monkeypatch.setattr(byte_bpe, "TABLE_PIECES", 3)
-    table = byte_bpe.PieceTable({bytes([b]): b for b in range(256)})
-    assert all(table[p] == list(p.encode()) for p in ["ab", "cd", "ef", "gh", "ab", "ij", "kl", "ab"])
+    table = byte_bpe.PieceTable({bytes([b]): b for b in range(256)} | {b"ab": 256})
+    for pieces in (["ab", "cd", "ef", "gh"], ["ab", "abc", "ij", "kl"], ["cd", "ab", "ij", "ab"]):
+        assert [x.tolist() for x in table.encode([pieces, []])] == [np.frombuffer(b"".join(table.merger.encode([p.encode() for p in pieces])), np.int32).tolist(), []]
+    assert [np.frombuffer(table[p], np.int32).tolist() for p in ("ab", "cd")] == [[256], [99, 100]]
 
 
 def test_digests_of_the_document_job(spark, library, sf_small):

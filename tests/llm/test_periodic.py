@@ -59,3 +59,10 @@ def test_documents_collapse_to_one_period(spark):
     assert sorted(got) == sorted(want) and sum(bool(r[2]) for r in want) > 50
     assert sorted(map(str, map(tuple, queries.periodic_runs(docs).collect()))) == sorted(map(str, digests))
     assert periodic.collapse_runs(docs.limit(0)).count() == 0
+
+
+def test_texts_whose_repeats_lie_apart_have_no_runs(spark):
+    line = " ".join(f"y{i}" for i in range(9))
+    for text in (line, line + " z " + line, line + " " + line):
+        row = periodic.collapse_runs(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert row.runs == [] and row.collapsed == text
