@@ -15,6 +15,8 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.runtime import read_if_there
+
 
 def _state_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
@@ -22,9 +24,8 @@ def _state_path(root: str, batch_id: int) -> str:
 
 def load_state(spark: SparkSession, root: str, before: int):
     """The state written by the latest batch before ``before``, or None."""
-    try:
-        df = spark.read.json(root)
-    except Exception:
+    df = read_if_there(lambda: spark.read.schema("batch_id long, state string").json(root))
+    if df is None:
         return None
     rows = df.where(F.col("batch_id") < before).orderBy(F.col("batch_id").desc()).limit(1).collect()
     return json.loads(rows[0]["state"]) if rows else None
