@@ -285,6 +285,30 @@ def depth_per_actor(events: DataFrame, funnel: Funnel) -> DataFrame:
     return funnel_depth(_tag(events, funnel), funnel)
 
 
+def depth_per_start(events: DataFrame, funnel: Funnel) -> DataFrame:
+    """``(actor..., time, depth)`` for every start: how deep the chains that begin with this very row get.
+
+    From the last step backwards each row learns the earliest end of a chain that goes
+    on from it, a running minimum over later rows; so no start is paired with the
+    events behind it, and starts may share them. Time buckets spread an active actor
+    as in :func:`funnel_depth`. Steps that repeat, absent events and an initial event
+    are not supported here.
+    """
+    if funnel.initial or any(s.count > 1 or s.absent for s in funnel.steps):
+        raise ValueError("depths per start need plain steps")
+    n, actor, step, t = len(funnel.steps), list(funnel.actor), F.col("step"), F.col("time")
+    bucket = F.floor((t - F.lit(funnel.start_ms)) / F.lit(funnel.window_ms))
+    own = F.when(step == 0, F.array(bucket)).otherwise(F.array(bucket, bucket - 1))
+    rows = tag_steps(events, funnel).select(*actor, "step", "time", F.explode(own).alias("_bucket"))
+    later = Window.partitionBy(*actor, "_bucket").orderBy(t.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    for j in range(n - 2, -1, -1):
+        ends = {k: F.min(F.when(step == j + 1, t if k == j + 1 else F.col(f"_end{k}"))).over(later) for k in range(j + 1, n)}
+        rows = rows.withColumns({f"_end{k}": F.when(step == j, end).otherwise(F.col(f"_end{k}") if k > j + 1 else None) for k, end in ends.items()})
+    fits = [(F.col(f"_end{k}") - t <= funnel.window_ms) if funnel.inclusive else (F.col(f"_end{k}") - t < funnel.window_ms) for k in range(1, n)]
+    depth = F.coalesce(*[F.when(fits[k - 1], k) for k in range(n - 1, 0, -1)], F.lit(0))
+    return rows.where(step == 0).select(*actor, "time", depth.alias("depth"))
+
+
 def conversion(depths: DataFrame, funnel: Funnel, by: list[str] | None = None) -> DataFrame:
     """Actors reaching each step and the rate against step 0.
 

@@ -7,6 +7,7 @@ one day; step 0 must happen in March 1-29 2026, later steps up to a day after.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import funnel as fn
 from eventlens.tables import DAY_MS, read_table
@@ -107,6 +108,13 @@ def funnel_negated_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_actor(fn.depth_per_actor(_events(spark, sf_dir), f))
 
 
+def funnel_skewed_actor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per device, how many of its shop-funnel starts led to a cart, an order and a payment."""
+    starts = _as_actor(fn.depth_per_start(_events(spark, sf_dir), shop_funnel()))
+    reached = [F.count_if(F.col("depth") >= k).alias(name) for k, name in enumerate(("starts", "carted", "ordered", "paid"))]
+    return starts.groupBy("actor").agg(*reached)
+
+
 # The same results in DuckDB SQL (tables as views). Chains are searched greedily: for a
 # fixed start, taking the earliest later event of each step is optimal.
 _S, _E, _W = FUNNEL_START_MS, FUNNEL_END_MS, FUNNEL_WINDOW_MS

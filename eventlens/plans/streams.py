@@ -324,19 +324,19 @@ accepted AS (
 )"""
 
 
-_ACCEPTED = _accepted_sql()
+ACCEPTED_SQL = _accepted_sql()
 
-EVENT_STREAM_INGEST_SQL = f"WITH {_ACCEPTED} SELECT * FROM accepted"
+EVENT_STREAM_INGEST_SQL = f"WITH {ACCEPTED_SQL} SELECT * FROM accepted"
 
 STREAM_TUMBLING_COUNT_SQL = f"""
-WITH {_ACCEPTED}
+WITH {ACCEPTED_SQL}
 SELECT to_timestamp(floor(eventTime / 30000) * 30) AS window_start,
        to_timestamp(floor(eventTime / 30000) * 30 + 30) AS window_end, siteId, count(*) AS events
 FROM accepted GROUP BY ALL
 """
 
 STREAM_SLIDING_COUNT_SQL = f"""
-WITH {_ACCEPTED},
+WITH {ACCEPTED_SQL},
 w AS (SELECT url, floor(eventTime / 2000) * 2000 - k * 2000 AS s FROM accepted, range(0, 5) r(k)
       WHERE eventName = 'pageview')
 SELECT to_timestamp(s / 1000) AS window_start, to_timestamp((s + 10000) / 1000) AS window_end, url, count(*) AS views
@@ -344,7 +344,7 @@ FROM w GROUP BY ALL
 """
 
 STREAM_ACTIVE_USERS_SQL = f"""
-WITH {_ACCEPTED},
+WITH {ACCEPTED_SQL},
 w AS (SELECT deviceId, eventTime, floor(eventTime / 2000) * 2000 - k * 2000 AS s FROM accepted, range(0, 8) r(k)
       WHERE deviceId IS NOT NULL)
 SELECT to_timestamp(s / 1000) AS window_start, to_timestamp((s + 15000) / 1000) AS window_end,
@@ -365,13 +365,13 @@ FROM w GROUP BY host, s
 """
 
 STREAM_STATIC_JOIN_SQL = f"""
-WITH {_ACCEPTED}
+WITH {ACCEPTED_SQL}
 SELECT a.kafka_partition, a.kafka_offset, a.eventTime, a.eventName, a.userId, u.company_id
 FROM accepted a JOIN site_users u ON a.userId = u.user_id
 """
 
 STREAM_SESSIONS_SQL = f"""
-WITH {_ACCEPTED},
+WITH {ACCEPTED_SQL},
 o AS (SELECT deviceId, eventTime, lag(eventTime) OVER (PARTITION BY deviceId ORDER BY eventTime) AS prev
       FROM accepted WHERE deviceId IS NOT NULL),
 b AS (SELECT *, sum(CASE WHEN prev IS NULL OR eventTime - prev > 1800000 THEN 1 ELSE 0 END)
@@ -382,7 +382,7 @@ FROM b GROUP BY deviceId, sno
 """
 
 STREAM_SEEDED_STATE_SQL = f"""
-WITH {_ACCEPTED},
+WITH {ACCEPTED_SQL},
 s AS (SELECT eventName, count(*) AS n FROM track_events GROUP BY eventName),
 l AS (SELECT eventName, count(*) AS n FROM accepted GROUP BY eventName)
 SELECT coalesce(s.eventName, l.eventName) AS eventName, CAST(coalesce(s.n, 0) + coalesce(l.n, 0) AS BIGINT) AS total
@@ -390,12 +390,12 @@ FROM s FULL JOIN l ON s.eventName IS NOT DISTINCT FROM l.eventName
 """
 
 STREAM_RECOVERABLE_FILTER_SQL = f"""
-WITH {_ACCEPTED}
+WITH {ACCEPTED_SQL}
 SELECT eventName, count(*) AS events FROM accepted WHERE uaName IS NULL OR uaName <> 'ExampleBot' GROUP BY eventName
 """
 
 STREAM_RUNNING_COUNT_SQL = f"""
-WITH {_ACCEPTED},
+WITH {ACCEPTED_SQL},
 k AS (SELECT lower(trim(json_extract_string(eventBody, '$.keyword'))) AS keyword FROM accepted
       WHERE eventName = 'search' AND json_valid(eventBody) AND json_type(eventBody) = 'OBJECT'
         AND json_type(eventBody, '$.keyword') = 'VARCHAR')

@@ -1,10 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators import funnel as fn
 from eventlens.plans import funnels as plans
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows_of_spark
 
 SCHEMA = "actor string, step int, time long"
 
@@ -142,3 +143,30 @@ def test_funnel_queries_match_sql(spark, sf_mid, query, sql):
 def test_funnel_plan_has_no_python(spark, sf_small):
     plan = plans.funnel_conversion(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_depth_of_every_start_equals_brute_force(spark):
+    """One very active actor, ties in time, and chains that just miss the window."""
+    pick = random.Random(4)
+    names = ["pageview", "addCart", "order", "pay"]
+    events = [(pick.choice("aaaaaab"), pick.randint(0, 900), pick.choice(names)) for _ in range(600)]
+    for inclusive in (False, True):
+        f = fn.Funnel.of_events(names, start_ms=0, end_ms=700, window_ms=40, inclusive=inclusive)
+        got = fn.depth_per_start(spark.createDataFrame(events, "deviceId string, eventTime long, eventName string"), f).collect()
+        want = []
+        for actor, t0, name in events:
+            if name == "pageview" and t0 <= 700:
+                at, depth = t0, 0
+                for k in range(1, 4):
+                    at = min((t for a, t, e in events if a == actor and e == names[k] and at < t <= 740), default=10**9)
+                    if at - t0 > 40 or (at - t0 == 40 and not inclusive):
+                        break
+                    depth = k
+                want.append((actor, t0, depth))
+        assert sorted(map(tuple, got)) == sorted(want) and len({d for *_, d in want}) == 4
+
+
+def test_starts_agree_with_depth_per_actor(spark, sf_mid):
+    deepest = F.when(F.col("paid") > 0, 3).when(F.col("ordered") > 0, 2).when(F.col("carted") > 0, 1).otherwise(0)
+    starts = plans.funnel_skewed_actor(spark, sf_mid).select("actor", deepest.alias("depth"))
+    assert rows_of_spark(starts) == rows_of_spark(plans.funnel_depth(spark, sf_mid).where("depth >= 0"))
