@@ -7,7 +7,7 @@ every task can hold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,6 +109,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000)
     return train_ftrl(samples, np.asarray(table.column("toxic")))
 
 
+def _scorer(model: ToxicityModel) -> Callable[[pa.Array], np.ndarray]:
+    """A function from texts to scores, for one task."""
+    weights = np.zeros(FEATURES, np.float32)
+    weights[model.features] = model.weights
+
+    def score(texts: pa.Array) -> np.ndarray:
+        hits = [(d[k], x[k]) for d, x in _grams(texts) for k in [np.flatnonzero(weights[x])]]
+        pairs = np.unique(np.concatenate([d * FEATURES + x for d, x in hits]))
+        total = np.bincount(pairs // FEATURES, weights[pairs % FEATURES], len(texts)) + model.bias
+        return 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+
+    return score
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with a column ``score_col`` from 0 to 1 (higher: more likely toxic) in place of the text.
 
@@ -118,13 +132,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(FEATURES, np.float32)
-        weights[sent.value.features] = sent.value.weights
+        score = _scorer(sent.value)
         for part in slices(batches, text_col):
-            hits = [(d[k], x[k]) for d, x in _grams(part.column(len(rest))) for k in [np.flatnonzero(weights[x])]]
-            pairs = np.unique(np.concatenate([d * FEATURES + x for d, x in hits]))
-            total = np.bincount(pairs // FEATURES, weights[pairs % FEATURES], part.num_rows) + sent.value.bias
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))], [*rest, score_col])
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(score(part.column(len(rest))))], [*rest, score_col])
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
     return docs.select(*rest, text_col).mapInArrow(run, f"{kinds}{', ' if rest else ''}`{score_col}` double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores under ``least``.
+
+    Each text goes through a task once. Null, empty and wordless texts have the
+    score of a text without known features.
+    """
+    sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(sent.value)
+        for part in slices(batches, text_col):
+            yield part.filter(pa.array(score(part.column(at)) < least))
+
+    return docs.mapInArrow(run, docs.schema)
