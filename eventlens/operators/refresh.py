@@ -45,7 +45,7 @@ class SiteReport:
         new = cut_lineage(arrived.subtract(self.store.read(_days(arrived))))
         days = _days(new)
         if days:
-            self.store.append(new)
+            self.store.append(new, days)
             self.report.replace(site_report(self.store.read(days)), days)
         return days
 

@@ -35,6 +35,7 @@ from eventlens import runtime
 from eventlens.functions import scalars as X
 from eventlens.operators import features as FT
 from eventlens.operators import stats as ST
+from eventlens.operators.nearest import nearest_neighbours
 from eventlens.sources import text as TXT
 from eventlens.tables import DAY_MS, read_table, utc_ms
 
@@ -834,6 +835,12 @@ def word2vec(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def vector_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The two nearest other vectors of every labelled vector."""
+    found = nearest_neighbours(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Close pairs of labelled vectors by Euclidean distance, found with hashing.
 
