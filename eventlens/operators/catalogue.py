@@ -12,7 +12,7 @@ import datetime as _dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import predicates as P
@@ -88,7 +88,11 @@ class DeclaredQuery:
     """``from`` a table, ``filter``, ``group`` by columns with aggregates,
     ``sorts`` and ``limit`` (0 means none). ``rank`` numbers the output rows
     in sort order when ``rank_column`` is set. ``constants`` are columns that
-    hold the same value in every output row."""
+    hold the same value in every output row.
+
+    With ``select`` in place of ``group`` the query hands on the rows themselves, repeated
+    ones included, and a constant may take the place of a selected column. A constant
+    is a plain value or ``{"type": ..., "value": ...}``."""
 
     table: object
     filter: object
@@ -98,11 +102,14 @@ class DeclaredQuery:
     limit: int = 0
     rank_column: str | None = "rank"
     constants: tuple[tuple[str, object], ...] = ()
+    select: tuple[str, ...] = ()
 
     @staticmethod
     def from_spec(spec) -> "DeclaredQuery":
         spec = _load(spec)
         group = spec.get("group", {}) or {}
+        if "constants" in spec and not spec["constants"]:
+            raise ValueError("the list of constants is empty")
         aggs = tuple(
             Agg(a["function"].upper(), a.get("column"), a.get("as") or a["function"].lower())
             for a in group.get("aggs", [])
@@ -119,6 +126,7 @@ class DeclaredQuery:
             sorts=sorts,
             limit=int(spec.get("limit", 0) or 0),
             constants=tuple((spec.get("constants") or {}).items()),
+            select=tuple(spec.get("select", [])),
         )
 
     def validate(self, tables: dict[str, DataFrame]) -> DataFrame:
@@ -127,6 +135,14 @@ class DeclaredQuery:
         for c in self.group:
             if c not in cols:
                 raise ValueError(f"unknown column {c!r} in group")
+        if self.select:
+            unknown = set(self.select) - cols
+            if unknown or self.group or self.aggs:
+                raise ValueError(f"unknown columns {sorted(unknown)}" if unknown else "a query either selects or groups")
+            missing = {s.column for s in self.sorts} - set(self.select)
+            if missing:
+                raise ValueError(f"sort columns {sorted(missing)} are not selected")
+            return df
         if not self.aggs:
             raise ValueError("a declared query needs at least one aggregate")
         labels = set()
@@ -146,12 +162,11 @@ class DeclaredQuery:
             raise ValueError("limit must not be negative")
         return df
 
-    def run(self, tables: dict[str, DataFrame]) -> DataFrame:
-        df = P.apply(self.validate(tables), self.filter)
-        metric_cols = [
-            M.Metric(a.label, a.function, a.column).to_column() for a in self.aggs
-        ]
-        out = df.groupBy(*self.group).agg(*metric_cols).withColumns({name: F.lit(value) for name, value in self.constants})
+    def _constants(self) -> dict[str, Column]:
+        typed = {name: value if isinstance(value, dict) else {"value": value} for name, value in self.constants}
+        return {name: F.lit(c["value"]).cast(c["type"]) if "type" in c else F.lit(c["value"]) for name, c in typed.items()}
+
+    def _order(self) -> list[Column]:
         order = []
         for s in self.sorts:
             c = F.col(s.column)
@@ -160,6 +175,23 @@ class DeclaredQuery:
                 order.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
             else:
                 order.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+        return order
+
+    def _selected(self, df: DataFrame) -> DataFrame:
+        """The selected columns in their order; sorting and limit see the values as stored."""
+        out = df.select(*self.select)
+        out = out.orderBy(*self._order()) if self.sorts else out
+        return (out.limit(self.limit) if self.limit else out).withColumns(self._constants())
+
+    def run(self, tables: dict[str, DataFrame]) -> DataFrame:
+        df = P.apply(self.validate(tables), self.filter)
+        if self.select:
+            return self._selected(df)
+        metric_cols = [
+            M.Metric(a.label, a.function, a.column).to_column() for a in self.aggs
+        ]
+        out = df.groupBy(*self.group).agg(*metric_cols).withColumns(self._constants())
+        order = self._order()
         # Group keys break remaining ties so that the limit is deterministic.
         sorted_cols = {s.column for s in self.sorts}
         order += [F.col(g).asc_nulls_first() for g in self.group if g not in sorted_cols]

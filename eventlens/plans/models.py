@@ -7,6 +7,8 @@ of the user id, so they do not depend on partitioning.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -27,6 +29,7 @@ from pyspark.ml.feature import (
     Word2Vec,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import AFTSurvivalRegression, GeneralizedLinearRegression, IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +39,7 @@ from eventlens.functions import scalars as X
 from eventlens.operators import features as FT
 from eventlens.operators import stats as ST
 from eventlens.operators.nearest import nearest_neighbours
+from eventlens.operators.topics import learn_topics
 from eventlens.sources import text as TXT
 from eventlens.tables import DAY_MS, read_table, utc_ms
 
@@ -610,8 +614,6 @@ def embedding_one_vs_rest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sku_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top ten unseen products per user from implicit cart and order signals (ALS)."""
-    from pyspark.ml.recommendation import ALS
-
     sig = _order_items(spark, sf_dir).where(
         F.col("userId").isNotNull() & F.col("sku").isNotNull() & F.col("eventName").isin("addCart", "order")
     ).groupBy("userId", "sku").agg(F.count(F.lit(1)).cast("float").alias("n"))
@@ -629,42 +631,76 @@ def sku_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top.join(users, "uid").join(skus, "iid").select("userId", F.col("rank").cast("int"), "sku", "score")
 
 
+@dataclass(frozen=True)
+class Factorisation:
+    """A fitted factor model of ratings: predictions, their error, and the best partners of either side."""
+
+    model: ALSModel
+    user: str
+    item: str
+    predictions: DataFrame
+
+    def rmse(self, part: str = "test") -> float:
+        """Root mean squared error over the ratings of one part."""
+        error = F.col("rating") - F.col("prediction")
+        return self.predictions.where(F.col("part") == part).agg(F.sqrt(F.avg(error * error))).first()[0]
+
+    def top_items(self, n: int = 10) -> DataFrame:
+        """``(user, item, rank)``: every user's ``n`` items with the highest predictions."""
+        return self._ranked(self.model.recommendForAllUsers(n), self.user, self.item)
+
+    def top_users(self, n: int = 10) -> DataFrame:
+        """``(item, user, rank)``: every item's ``n`` users with the highest predictions."""
+        return self._ranked(self.model.recommendForAllItems(n), self.item, self.user)
+
+    def _ranked(self, lists: DataFrame, one: str, other: str) -> DataFrame:
+        return lists.select(one, F.posexplode("recommendations").alias("at", "r")).select(one, F.col(f"r.{other}").alias(other), (F.col("at") + 1).alias("rank"))
+
+
 def explicit_factorisation(
-    ratings: DataFrame, user: str, item: str, rating: str, is_test, rank: int = 10, reg: float = 0.1
-) -> DataFrame:
-    """Fit ALS on the training ratings and predict the test ratings.
+    ratings: DataFrame, user: str, item: str, rating: str, is_test, rank: int = 10, reg: float = 0.01
+) -> Factorisation:
+    """Fit ALS on the training ratings and predict those of both parts.
 
     Deviations from the training mean are factorised, so weak factors fall
     back to the mean; predictions are clamped to the training range and
     test pairs with an unseen user or item are dropped.
     """
-    from pyspark.ml.recommendation import ALS
-
     r = ratings.withColumn("_test", is_test)
     train = r.where(~F.col("_test"))
-    stats = train.agg(F.avg(rating).alias("mu"), F.min(rating).alias("lo"), F.max(rating).alias("hi"))
-    stats = F.broadcast(stats.withColumn("_k", F.lit(0)))  # one row of training statistics
-    centred = train.withColumn("_k", F.lit(0)).join(stats, "_k").withColumn("dev", F.col(rating) - F.col("mu"))
-    als = ALS(rank=rank, regParam=reg, userCol=user, itemCol=item, ratingCol="dev", seed=SEED,
-              coldStartStrategy="drop")
-    model = als.fit(centred)
-    scored = model.transform(r.where(F.col("_test")).withColumn("_k", F.lit(0)).join(stats, "_k"))
-    pred = F.least(F.greatest(F.col("prediction") + F.col("mu"), F.col("lo")), F.col("hi"))
-    return scored.select(user, item, rating, pred.cast("double").alias("prediction")), model
+    mu, lo, hi = train.agg(F.avg(rating), F.min(rating), F.max(rating)).first()
+    deviation = (F.col(rating) - F.lit(mu)).alias("dev")
+    als = ALS(rank=rank, regParam=reg, userCol=user, itemCol=item, ratingCol="dev", seed=SEED, coldStartStrategy="drop")
+    model = als.fit(train.select(user, item, deviation))
+    guess = F.least(F.greatest(F.col("prediction") + F.lit(mu), F.lit(lo)), F.lit(hi)).cast("double")
+    part = F.when(F.col("_test"), "test").otherwise("train")
+    scored = model.transform(r).select(user, item, part.alias("part"), F.col(rating).alias("rating"), guess.alias("prediction"))
+    return Factorisation(model, user, item, scored)
 
 
-def als_explicit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """ALS (rank 10, regularisation 0.1) on customer-part quantity ratings; predictions
-    for a seeded 20% of the ratings."""
+def _quantity_factors(spark: SparkSession, sf_dir: str) -> Factorisation:
     li = read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
     orders = read_table(spark, sf_dir, "orders").select("o_orderkey", "o_custkey")
     ratings = li.join(orders, li["l_orderkey"] == orders["o_orderkey"]).where(
         F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull() & F.col("l_quantity").isNotNull()
     ).groupBy("o_custkey", "l_partkey").agg(F.avg("l_quantity").alias("rating"))
     test = F.pmod(F.xxhash64(F.lit(SEED), "o_custkey", "l_partkey"), F.lit(10)) < 2
-    preds, model = explicit_factorisation(ratings, "o_custkey", "l_partkey", "rating", test)
-    _save(model, spark, "als_explicit")
-    return preds
+    return explicit_factorisation(ratings, "o_custkey", "l_partkey", "rating", test)
+
+
+def als_explicit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quantities by customer and part, and what a factor model learned from four fifths of them predicts."""
+    return _quantity_factors(spark, sf_dir).predictions
+
+
+def als_top_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten parts with the highest predicted quantity for every customer."""
+    return _quantity_factors(spark, sf_dir).top_items()
+
+
+def als_top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten customers with the highest predicted quantity for every part."""
+    return _quantity_factors(spark, sf_dir).top_users()
 
 
 def sku_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -803,6 +839,16 @@ def lda_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.transform(vec).select("doc_id", vector_to_array("topicDistribution").alias("topics"))
 
 
+def topic_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten topics of the document texts: every term's weight and rank in each."""
+    return learn_topics(read_table(spark, sf_dir, "documents")).weights
+
+
+def topic_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three top terms of ten topics, with log likelihood and perplexity of the documents."""
+    return learn_topics(read_table(spark, sf_dir, "documents")).summary()
+
+
 def word2vec(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word vectors from search keywords and page titles; five nearest words each.
 

@@ -93,6 +93,20 @@ def test_declared_query_adds_constants(spark):
         C.DeclaredQuery.from_spec(spec | {"constants": {"n": 1}}).run({"t": spark.createDataFrame([("a",)], "k string")})
 
 
+def test_partner_feed_matches_sql(spark, sf_mid):
+    assert_same(plans.partner_order_feed(spark, sf_mid), sf_mid, plans.PARTNER_ORDER_FEED_SQL)
+
+
+def test_selected_rows_with_constants(spark):
+    tables = {"t": spark.createDataFrame([("a", 1), ("a", 1), (None, 3)], "k string, n int")}
+    spec = {"from": "t", "select": ["n", "k"], "constants": {"k": "x", "v": {"type": "int", "value": "7"}}, "sorts": [{"column": "n", "order": "desc"}], "limit": 2}
+    got = C.DeclaredQuery.from_spec(spec).run(tables)
+    assert got.columns == ["n", "k", "v"] and [tuple(r) for r in got.collect()] == [(3, "x", 7), (1, "x", 7)]
+    for wrong in ({"constants": {}}, {"constants": []}, {"select": ["zz"]}, {"from": "unknown"}, {"group": {"columns": ["k"]}}):
+        with pytest.raises(ValueError):
+            C.DeclaredQuery.from_spec(spec | wrong).run(tables)
+
+
 def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
     from pyspark.sql import types as T
 
