@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens import runtime
 from eventlens.functions import scalars as X
 from eventlens.operators import campaign as C
+from eventlens.operators.sessions import session_table, sessionize
 from eventlens.streaming import jobs, online, sinks
 from eventlens.streaming import sources as src
 from eventlens.tables import STORED_EVENT_SCHEMA, read_table
@@ -444,6 +446,45 @@ def stream_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "centre int, x double, y double, weight double")
 
 
+def _session_points(sessions: DataFrame) -> DataFrame:
+    """Sessions as points: log of events and log of seconds."""
+    duration = (F.col("last_event") - F.col("session_start")).alias("duration_ms")
+    rows = sessions.select("deviceId", "session_start", "events", duration)
+    return rows.withColumns({"x": F.log1p(F.col("events").cast("double")), "y": F.log1p(F.col("duration_ms") / 1000.0)})
+
+
+def score_segments(spark: SparkSession, sessions: DataFrame, model: str, out: str, checkpoint: str) -> DataFrame:
+    """Assign a stream of session points to the segments of a model learned by another stream.
+
+    ``model`` is the folder where that stream keeps its state; each batch takes the
+    centres as they stand, so scoring goes on across restarts of either stream.
+    """
+
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        near = online.nearest_centre(online.load_state(spark, model, 1 << 62)["centres"], ["x", "y"])
+        return batch.withColumn("near", near).select(
+            "deviceId", "session_start", "events", "duration_ms", "near.segment",
+            F.col("near.centre")[0].alias("centre_x"), F.col("near.centre")[1].alias("centre_y"), "near.distance",
+        )
+
+    sinks.batch_log(sessions, out, checkpoint, mode="append", on_batch=score)
+    return sinks.read_log(spark, out).drop("batch_id")
+
+
+def stream_segment_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions of the stored events, streamed, in the five segments learned from the topic's sessions."""
+    root = runtime.new_run_dir(spark, "stream_segment_scoring")
+    events = read_table(spark, sf_dir, "track_events").where(F.col("deviceId").isNotNull())
+    stored = {"topic": stream_sessions(spark, sf_dir), "store": session_table(sessionize(events))}
+    streams = {}
+    for name, sessions in stored.items():
+        points = _session_points(sessions)
+        points.write.parquet(f"{root}/{name}")
+        streams[name] = src.replay_files(spark, f"{root}/{name}", points.schema, max_files=8)
+    online.run_online(streams["topic"], f"{root}/model", f"{root}/learning", online.kmeans_update(5, 1.0, 42, ["x", "y"]))
+    return score_segments(spark, streams["store"], f"{root}/model", f"{root}/scored", f"{root}/scoring")
+
+
 def _order_rows(batch: DataFrame) -> DataFrame:
     items = X.order_items(batch.where(F.col("eventName") == "order"), keep=["kafka_partition", "kafka_offset", "eventBody"])
     return items.groupBy("kafka_partition", "kafka_offset").agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.runtime import read_if_there
@@ -52,38 +52,53 @@ def run_online(stream: DataFrame, state_root: str, checkpoint: str, update, trig
     return q
 
 
+def nearest_centre(centres: list[list[float]], cols: list[str]) -> Column:
+    """``(segment, centre, distance)`` of the centre next to a point, ties to the smaller number.
+
+    The few centres travel inside the expression, so scoring needs no join.
+    """
+    choices = []
+    for i, centre in enumerate(centres):
+        squares = sum(((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre)), F.lit(0.0))
+        choices.append(F.struct(F.sqrt(squares).alias("distance"), F.lit(i).alias("segment"), F.array(*[F.lit(float(v)) for v in centre]).alias("centre")))
+    return F.least(*choices) if len(choices) > 1 else choices[0]
+
+
+def _first_centres(points: DataFrame, k: int, seed: int, cols: list[str], sample: int = 2_000) -> list[list[float]]:
+    """Starting centres far from each other, among at most ``sample`` points of the first batch drawn by hash."""
+    drawn = [list(r) for r in points.distinct().orderBy(F.xxhash64(F.lit(seed), *cols), *cols).limit(sample).collect()]
+    rng = random.Random(seed)
+    centres = [drawn[rng.randrange(len(drawn))]] if drawn else []
+    while drawn and len(centres) < k:
+        far = [min(sum((a - b) ** 2 for a, b in zip(p, c)) for c in centres) for p in drawn]
+        centres.append(rng.choices(drawn, far)[0] if sum(far) else [x + rng.random() for x in centres[0]])
+    return centres
+
+
 def kmeans_update(k: int, decay: float, seed: int, cols: list[str]):
-    """Streaming k-means step: centres move toward the batch means, old mass decays."""
+    """Streaming k-means step: centres move toward the batch means, old mass decays.
+
+    Points with a null coordinate teach nothing. Until a batch has points there are no centres.
+    """
 
     def update(batch: DataFrame, prev):
-        pts = batch.select(*[F.col(c).cast("double").alias(c) for c in cols]).where(
-            F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)
-        )
-        if prev is None:
-            sample = pts.limit(max(k * 20, 100)).collect()
-            rng = random.Random(seed)
-            init = [list(r) for r in rng.sample(sample, min(k, len(sample)))] if sample else []
-            while len(init) < k:
-                init.append([rng.random() for _ in cols])
-            prev = {"centres": init, "weights": [0.0] * k}
-        centres = prev["centres"]
-        # The k centres travel inside the expression, so assignment needs no join.
-        cent = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-        dists = F.transform(
-            cent, lambda c: sum(((F.col(x) - c[j]) * (F.col(x) - c[j]) for j, x in enumerate(cols)), F.lit(0.0))
-        )
-        cid = (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
-        sums = pts.groupBy(cid.alias("cid")).agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols]
-        ).collect()
-        new_c = [list(c) for c in centres]
-        new_w = [w * decay for w in prev["weights"]]
+        pts = batch.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna().persist()
+        try:
+            if prev is None or not prev["centres"]:
+                prev = {"centres": _first_centres(pts, k, seed, cols), "weights": [0.0] * k}
+            if not prev["centres"]:
+                return prev
+            near = pts.select(*cols, nearest_centre(prev["centres"], cols)["segment"].alias("segment"))
+            sums = near.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols]).collect()
+        finally:
+            pts.unpersist()
+        centres = [list(c) for c in prev["centres"]]
+        weights = [w * decay for w in prev["weights"]]
         for r in sums:
-            i, n = r["cid"], r["n"]
-            total = new_w[i] + n
-            new_c[i] = [(centres[i][j] * new_w[i] + r[c]) / total for j, c in enumerate(cols)]
-            new_w[i] = total
-        return {"centres": new_c, "weights": new_w}
+            i, total = r["segment"], weights[r["segment"]] + r["n"]
+            centres[i] = [(old * weights[i] + r[c]) / total for old, c in zip(centres[i], cols)]
+            weights[i] = total
+        return {"centres": centres, "weights": weights}
 
     return update
 
@@ -97,7 +112,7 @@ def sgd_update(features: list[str], label: str, step: float, iterations: int, lo
     def update(batch: DataFrame, prev):
         w = prev["weights"] if prev else [0.0] * (len(features) + 1)
         data = batch.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("y"))
-        data = data.dropna()
+        data = data.dropna().persist()
         for _ in range(iterations):
             margin = F.lit(w[-1]) + sum((F.lit(w[i]) * F.col(c) for i, c in enumerate(features)), F.lit(0.0))
             pred = margin if loss == "squared" else 1.0 / (1.0 + F.exp(-margin))
@@ -111,6 +126,7 @@ def sgd_update(features: list[str], label: str, step: float, iterations: int, lo
                 break
             n = g["n"]
             w = [w[i] - step * g[f"g{i}"] / n for i in range(len(features))] + [w[-1] - step * g["gb"] / n]
+        data.unpersist()
         return {"weights": w}
 
     return update

@@ -2,10 +2,11 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pytest
 
 from eventlens.plans import streams as plans
-from eventlens.streaming import jobs, sinks
+from eventlens.streaming import jobs, online, sinks
 from eventlens.streaming import sources as src
 from tests.oracle import assert_same
 
@@ -202,3 +203,71 @@ def test_a_lagging_partition_loses_nothing(spark, tmp_path):
         out.start(str(tmp_path / "out")).awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out")).select("kafka_partition", "kafka_offset").collect()
     assert sorted(map(tuple, got)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+def test_an_event_eight_days_late_joins_its_session(spark, tmp_path):
+    day = 86_400_000
+    batches = [[("d", 1000), ("d", 9 * day)], [("d", 600_000), ("d", 9 * day + 1)]]
+    schema = "deviceId string, eventTime long"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        sinks.batch_log(jobs.sessions(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    got = jobs.final_sessions(sinks.read_log(spark, str(tmp_path / "out"))).collect()
+    assert sorted((r.session_start, r.last_event, r.events) for r in got) == [(1000, 600_000, 2), (9 * day, 9 * day + 1, 2)]
+
+
+def _points(spark, path, centres, seed):
+    """Append points scattered closely around ``centres``, made up for these tests."""
+    made = np.random.default_rng(seed)
+    rows = [(f"{seed}-{i}", i, 1, 1, *map(float, made.normal(centres[i % len(centres)], 0.1))) for i in range(300)]
+    df = spark.createDataFrame(rows, "deviceId string, session_start long, events long, duration_ms long, x double, y double")
+    df.coalesce(2).write.mode("append").parquet(path)
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(path)
+
+
+def test_segments_learned_on_one_stream_score_another_after_a_restart(spark, tmp_path):
+    at = lambda name: str(tmp_path / name)
+    centres = [(0, 0), (8, 0), (0, 8), (8, 8), (20, 20)]
+    for turn in range(2):  # the second turn starts new queries on the folders of the first
+        online.run_online(_points(spark, at("learn"), centres, turn), at("model"), at("learning"), online.kmeans_update(5, 1.0, 1, ["x", "y"]))
+    state = online.load_state(spark, at("model"), 1 << 62)
+    assert sum(state["weights"]) == 600
+    assert all(min(math.dist(c, m) for m in state["centres"]) < 0.1 for c in centres)
+    for turn in range(2):
+        scored = plans.score_segments(spark, _points(spark, at("score"), centres, 10 + turn), at("model"), at("scored"), at("scoring"))
+    rows = scored.collect()
+    assert len(rows) == 600 and len({(r.segment, r.centre_x, r.centre_y) for r in rows}) == 5 and max(r.distance for r in rows) < 1
+
+
+def test_streamed_sessions_take_their_nearest_segment(spark, sf_small):
+    rows = plans.stream_segment_scoring(spark, sf_small).collect()
+    centres = {r.segment: (r.centre_x, r.centre_y) for r in rows}
+    points = [(math.log1p(r.events), math.log1p(r.duration_ms / 1000)) for r in rows]
+    for r, p in zip(rows, points):
+        assert (r.centre_x, r.centre_y) == centres[r.segment] and abs(math.dist(p, centres[r.segment]) - r.distance) < 1e-9
+        assert all(math.dist(p, c) >= r.distance - 1e-9 for c in centres.values())
+    mean = [sum(x) / len(points) for x in zip(*points)]
+    assert sum(r.distance**2 for r in rows) < 0.5 * sum(math.dist(p, mean) ** 2 for p in points)
+
+
+def test_online_regressions_approach_the_true_weights(spark):
+    """Noiseless targets, so the weights must come close to those they were made with."""
+    made = np.random.default_rng(8)
+    rows = [(float(a), float(b), float(2 * a - b + 0.5), float(2 * a - b > 0)) for a, b in made.normal(size=(800, 2))]
+    batch, state = spark.createDataFrame(rows, "a double, b double, y double, up double"), None
+    for _ in range(3):
+        state = online.sgd_update(["a", "b"], "y", 0.5, 10, "squared")(batch, state)
+    assert np.allclose(state["weights"], [2, -1, 0.5], atol=1e-3)
+    a, b, bias = online.sgd_update(["a", "b"], "up", 2.0, 30, "logistic")(batch, None)["weights"]
+    assert a > 1 and abs(a / b + 2) < 0.2 and abs(bias) < 0.3
+
+
+def test_an_empty_site_stays_empty(spark, tmp_path):
+    """Made-up records; a store partitioned by the site column itself would turn the empty text into null."""
+    values = ['{"eventTime":5,"siteId":""}', '{"eventTime":5}', '{"eventTime":5,"siteId":"a/b c"}']
+    rows = [(i, 0, "t", dt.datetime(2026, 3, 1), v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, src.TOPIC_SCHEMA).write.parquet(str(tmp_path / "topic"))
+    jobs.ingest(src.replay_files(spark, str(tmp_path / "topic"), src.TOPIC_SCHEMA), str(tmp_path / "s"), str(tmp_path / "q"), str(tmp_path / "c"))
+    stored = spark.read.schema(plans.INGEST_SCHEMA).parquet(str(tmp_path / "s")).collect()
+    assert {r.kafka_offset: r.siteId for r in stored} == {0: "", 1: None, 2: "a/b c"}
