@@ -96,6 +96,20 @@ def session_table(sessionized: DataFrame, key: str = "deviceId", time_col: str =
     )
 
 
+def daily_pieces(sessionized: DataFrame, key: str = "deviceId", time_col: str = "eventTime") -> DataFrame:
+    """Sessions cut at UTC midnight: one row per session and day on which it has events.
+
+    ``carried_in`` and ``carried_out`` say whether the session has events on an earlier or a later day.
+    """
+    day = ms_to_date(F.col(time_col)).alias("day")
+    pieces = sessionized.groupBy(key, "session_start", day).agg(
+        F.count("*").alias("events"), F.min(time_col).alias("first_time"), F.max(time_col).alias("last_time")
+    )
+    last_day = F.max("day").over(Window.partitionBy(key, "session_start"))
+    carried_in = F.col("day") > ms_to_date(F.col("session_start"))
+    return pieces.select("*", carried_in.alias("carried_in"), (F.col("day") < last_day).alias("carried_out"))
+
+
 def daily_session_stats(sessions: DataFrame, key: str = "deviceId") -> DataFrame:
     """Sessions, bounces, mean duration and devices per UTC day of session start."""
     duration = F.col("last_event") - F.col("session_start")

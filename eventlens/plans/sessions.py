@@ -25,6 +25,11 @@ def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return S.daily_session_stats(sessions)
 
 
+def session_chunk_boundaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions cut at UTC midnight, with whether they come from or go on to another day."""
+    return S.daily_pieces(S.sessionize(_events(spark, sf_dir)))
+
+
 def previous_page(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Previous page of every page view, or the session's entry source."""
     return S.previous_page(_events(spark, sf_dir))
@@ -74,6 +79,14 @@ SELECT (DATE '1970-01-01' + CAST(floor(session_start / 86400000) AS INTEGER)) AS
 FROM t GROUP BY 1
 """
 
+SESSION_CHUNK_BOUNDARIES_SQL = f"""
+WITH s AS (SELECT deviceId, session_start, DATE '1970-01-01' + CAST(floor(eventTime / 86400000) AS INTEGER) AS day, eventTime FROM ({SESSIONIZE_SQL}))
+SELECT deviceId, session_start, day, count(*) AS events, min(eventTime) AS first_time, max(eventTime) AS last_time,
+       row_number() OVER (PARTITION BY deviceId, session_start ORDER BY day) > 1 AS carried_in,
+       row_number() OVER (PARTITION BY deviceId, session_start ORDER BY day DESC) > 1 AS carried_out
+FROM s GROUP BY deviceId, session_start, day
+"""
+
 PREVIOUS_PAGE_SQL = """
 WITH entry AS (SELECT sessionId, first(referer ORDER BY eventTime, referer NULLS FIRST) AS src
                FROM track_events GROUP BY sessionId),

@@ -20,7 +20,7 @@ from eventlens.operators import campaign as C
 from eventlens.operators.sessions import session_table, sessionize
 from eventlens.streaming import jobs, online, sinks
 from eventlens.streaming import sources as src
-from eventlens.tables import STORED_EVENT_SCHEMA, read_table
+from eventlens.tables import DAY_MS, STORED_EVENT_SCHEMA, read_table
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,6 +113,28 @@ def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.final_sessions(sinks.read_log(spark, out))
 
 
+def topic_offset_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unbroken ranges of topic offsets that have arrived, with redeliveries and gaps."""
+    out, ckpt = sinks.run_dirs(spark, "topic_offset_ranges")
+    return jobs.offset_account(_records(spark, sf_dir), out, ckpt)
+
+
+def stream_order_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders of the topic with the time of their first payment within a day."""
+    out, ckpt = sinks.run_dirs(spark, "stream_order_payments")
+    return jobs.match_payments(src.accepted(_records(spark, sf_dir), dedupe=False), DAY_MS, out, ckpt)
+
+
+TOPIC_OFFSET_RANGES_SQL = """
+WITH o AS (SELECT kafka_partition, kafka_offset, count(*) AS n FROM event_messages GROUP BY ALL),
+g AS (SELECT *, kafka_offset - row_number() OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS island FROM o),
+r AS (SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+             CAST(sum(n) AS BIGINT) AS deliveries, CAST(sum(n) - count(*) AS BIGINT) AS redelivered
+      FROM g GROUP BY kafka_partition, island)
+SELECT *, first_offset - lag(last_offset) OVER (PARTITION BY kafka_partition ORDER BY first_offset) - 1 AS missing_before FROM r
+"""
+
+
 def stream_seeded_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored counts per event name plus the stream's counts."""
     ev = src.accepted(_records(spark, sf_dir))
@@ -411,6 +433,15 @@ c AS (SELECT 'topic' AS source, count(*) FILTER (WHERE value IS NOT NULL AND con
 SELECT source, CAST(matches AS BIGINT) AS matches FROM c
 """
 
+STREAM_ORDER_PAYMENTS_SQL = f"""
+WITH {ACCEPTED_SQL},
+e AS (SELECT kafka_partition, kafka_offset, eventName, eventTime, json_extract_string(eventBody, '$.orderId') AS order_id FROM accepted
+      WHERE json_valid(eventBody) AND json_type(eventBody) = 'OBJECT' AND json_type(eventBody, '$.orderId') = 'VARCHAR')
+SELECT o.kafka_partition, o.kafka_offset, o.order_id, o.eventTime AS ordered_at, min(p.eventTime) AS paid_at
+FROM e o LEFT JOIN e p ON p.eventName = 'pay' AND p.order_id = o.order_id AND p.eventTime >= o.eventTime AND p.eventTime < o.eventTime + 86400000
+WHERE o.eventName = 'order' GROUP BY ALL
+"""
+
 STREAM_CUSTOM_SINK_SQL = """
 SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, kafka_ts, value FROM event_messages
 """

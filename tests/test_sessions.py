@@ -10,6 +10,7 @@ from tests.oracle import assert_same, rows_of_spark
     [
         (plans.sessionize, plans.SESSIONIZE_SQL),
         (plans.session_summary, plans.SESSION_SUMMARY_SQL),
+        (plans.session_chunk_boundaries, plans.SESSION_CHUNK_BOUNDARIES_SQL),
         (plans.previous_page, plans.PREVIOUS_PAGE_SQL),
         (plans.identity_carry, plans.IDENTITY_CARRY_SQL),
         (plans.device_first_touch, plans.DEVICE_FIRST_TOUCH_SQL),

@@ -15,6 +15,8 @@ from tests.oracle import assert_same
     "query,sql",
     [
         (plans.event_stream_ingest, plans.EVENT_STREAM_INGEST_SQL),
+        (plans.topic_offset_ranges, plans.TOPIC_OFFSET_RANGES_SQL),
+        (plans.stream_order_payments, plans.STREAM_ORDER_PAYMENTS_SQL),
         (plans.stream_tumbling_count, plans.STREAM_TUMBLING_COUNT_SQL),
         (plans.stream_sliding_count, plans.STREAM_SLIDING_COUNT_SQL),
         (plans.stream_active_users, plans.STREAM_ACTIVE_USERS_SQL),
@@ -271,3 +273,23 @@ def test_an_empty_site_stays_empty(spark, tmp_path):
     jobs.ingest(src.replay_files(spark, str(tmp_path / "topic"), src.TOPIC_SCHEMA), str(tmp_path / "s"), str(tmp_path / "q"), str(tmp_path / "c"))
     stored = spark.read.schema(plans.INGEST_SCHEMA).parquet(str(tmp_path / "s")).collect()
     assert {r.kafka_offset: r.siteId for r in stored} == {0: "", 1: None, 2: "a/b c"}
+
+
+def test_offsets_and_payments_carry_on_after_a_restart(spark, tmp_path):
+    """Made-up records: gaps that close later, redeliveries, and payments that arrive before their order."""
+    body = lambda name, t, order: f'{{"eventTime":{t},"eventName":"{name}","eventBody":"{{\\"orderId\\":\\"{order}\\"}}"}}'
+    batches = [
+        [(1, body("pay", 70, "a")), (2, body("order", 50, "b")), (5, None), (5, None)],
+        [(3, body("order", 60, "a")), (9, body("pay", 50, "b")), (2, body("order", 50, "b"))],
+        [(4, body("pay", 65, "a")), (10, body("pay", 49, "b")), (12, body("order", 1, "c"))],
+    ]
+    at = lambda name: str(tmp_path / name)
+    for rows in batches:
+        made = [(offset, 0, "t", dt.datetime(2026, 3, 1), value) for offset, value in rows]
+        spark.createDataFrame(made, src.TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(at("topic"))
+        records = lambda: src.replay_files(spark, at("topic"), src.TOPIC_SCHEMA)
+        account = jobs.offset_account(records(), at("account"), at("account-checkpoint"))
+        orders = jobs.match_payments(src.accepted(records(), dedupe=False), 100, at("orders"), at("orders-checkpoint"))
+    columns = ("first_offset", "last_offset", "deliveries", "redelivered", "missing_before")
+    assert sorted(tuple(r[c] for c in columns) for r in account.collect()) == [(1, 5, 7, 2, None), (9, 10, 2, 0, 3), (12, 12, 1, 0, 1)]
+    assert {r.kafka_offset: (r.order_id, r.ordered_at, r.paid_at) for r in orders.collect()} == {2: ("b", 50, 50), 3: ("a", 60, 65), 12: ("c", 1, None)}
