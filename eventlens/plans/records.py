@@ -17,11 +17,12 @@ def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every rejected topic record once, with the first reason that applies."""
+    """Every rejected topic record once, with the first reason that applies, as written to the quarantine table."""
     records = topic.once_per_record(read_table(spark, sf_dir, "event_messages"))
-    return topic.rejected_records(records).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value", "reason"
-    )
+    rejected = topic.rejected_records(records).select("kafka_partition", "kafka_offset", "kafka_ts", "value", "reason")
+    path = runtime.new_run_dir(spark, "ingest_rejects")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def event_store_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,8 +33,10 @@ def event_store_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def event_json_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each stored event as one JSON text record."""
-    return _events(spark, sf_dir).select(X.json_event().alias("value"))
+    """Each stored event as one JSON text record, as written to files of JSON lines."""
+    path = runtime.new_run_dir(spark, "event_json_export")
+    _events(spark, sf_dir).select(X.json_event().alias("value")).write.text(path)
+    return spark.read.text(path)
 
 
 def device_catalogue_load(spark: SparkSession, sf_dir: str) -> DataFrame:
