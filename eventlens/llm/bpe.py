@@ -25,6 +25,8 @@ from eventlens.llm.text import slices
 
 #: Most entries of a table of words that a task holds at a time.
 TABLE_WORDS = 1 << 18
+#: Most pieces of words, without case and punctuation, whose ids a task remembers.
+TABLE_PIECES = 1 << 20
 
 #: ASCII without "<", which begins special tokens, and the letters of Latin-1 and Latin Extended-A whose small form is one letter.
 _PLAIN = re.compile("[!-;=-~À-ÖØ-öø-įı-ſ]+")
@@ -64,19 +66,23 @@ class WordEncoder:
         splits = [x for x in (rules["pre_tokenizer"] or {}).get("pretokenizers", []) if x["type"] == "Split"]
         self.split = regex.compile(splits[0]["pattern"]["Regex"]) if steps == ["NFC", "Replace", "Lowercase"] and len(splits) == 1 else None
         self.letters = _byte_letters()
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, word: bytes) -> list[int]:
+        return np.frombuffer(self.packed(word), "<u4").tolist()
+
+    def packed(self, word: bytes) -> bytes:
+        """The ids of a word as little-endian unsigned 32-bit numbers."""
         text = word.decode("utf-8", "replace")
         if self.split is None or not _PLAIN.fullmatch(text):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        out: list[int] = []
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        out = b""
         for piece in self.split.findall(text.lower()):
             ids = self.pieces.get(piece)
             if ids is None:
                 seen = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
-                ids = [t.id for t in self.tokenizer.model.tokenize(seen)]
-                if len(self.pieces) >= TABLE_WORDS:
+                ids = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(seen)])
+                if len(self.pieces) >= TABLE_PIECES:
                     self.pieces.clear()
                 self.pieces[piece] = ids
             out += ids
@@ -168,4 +174,4 @@ def encode_decode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "
 @lru_cache(maxsize=2)
 def token_bytes(encoder: WordEncoder) -> WordTable:
     """Word to its ids as little-endian unsigned 32-bit numbers."""
-    return WordTable(lambda w: np.array(encoder.encode(w), "<u4").tobytes())
+    return WordTable(encoder.packed)
