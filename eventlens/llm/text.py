@@ -26,10 +26,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared state folder and read back."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared state folder, with the writer's ``options``, and read back."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
