@@ -103,3 +103,14 @@ def test_near_duplicates_recall_and_exactness(spark, sf_mid):
     got = {(r.doc_a, r.doc_b): r.distance for r in plans.near_duplicate_docs(spark, sf_mid).collect()}
     assert all(k in truth and math.isclose(v, truth[k], abs_tol=1e-9) for k, v in got.items())
     assert len(got) >= 0.9 * len(truth)
+
+
+def test_stratified_sample_takes_smallest_keys_and_counts_copies(spark):
+    rows = [("a", i % 7) for i in range(700)] + [("b", i) for i in range(90)]
+    df = spark.createDataFrame(rows, "s string, n int")
+    keyed = sorted((r.s, r.u, r.n) for r in df.select("*", plans._row_key(["s", "n"], 1).alias("u")).collect())
+    want = [(s, n) for s, k in (("a", 350), ("b", 9)) for _, _, n in [r for r in keyed if r[0] == s][:k]]
+    got = plans.stratified_sample(df, "s", {"a": 0.5}, 0.1, 1, ["s", "n"])
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    # The sample is found by counting: no window orders the rows themselves.
+    assert "row_number" not in got._jdf.queryExecution().optimizedPlan().toString()
