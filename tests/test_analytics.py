@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import stats as ST
+from eventlens.operators import text as TX
 from eventlens.plans import analytics as plans
 from eventlens.tables import read_table
 from tests.oracle import assert_same, rows_of_spark
@@ -114,3 +115,10 @@ def test_stratified_sample_takes_smallest_keys_and_counts_copies(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
     # The sample is found by counting: no window orders the rows themselves.
     assert "row_number" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_term_frequencies_move_texts_not_tokens(spark):
+    docs = spark.createDataFrame([(1, "b A a"), (1, "a"), (None, "c"), (2, None)], "doc_id long, text string")
+    tf = TX.term_frequencies(docs)
+    assert sorted(map(str, map(tuple, tf.collect()))) == ["(1, 'a', 3)", "(1, 'b', 1)", "(None, 'c', 1)"]
+    assert tf._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange ") == 1
