@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import scalars as X
 from eventlens.plans import records as plans
-from eventlens.sources import text, topic
+from eventlens.sources import store, text, topic
 from tests.oracle import assert_same
 
 
@@ -45,7 +45,6 @@ def test_event_json_export_round_trips(spark, sf_small):
 
 
 def test_dedupe_is_idempotent(spark, sf_small):
-    from eventlens.sources import store
 
     once = plans.event_store_dedupe(spark, sf_small)
     assert once.count() == store.dedupe_events(once).count()
@@ -108,3 +107,9 @@ def test_odd_json_around_an_event(spark):
     table = spark.createDataFrame([(0, i, v) for i, v in enumerate(good + bad)], "kafka_partition int, kafka_offset long, value string")
     got = {r.kafka_offset: r.reason for r in topic.classify(table).collect()}
     assert [got[i] for i in range(len(good + bad))] == [None] * len(good) + ["not_json"] * len(bad)
+
+
+def test_distinct_rows_move_only_what_may_repeat(spark):
+    rows = [(1, "a"), (1, "a"), (None, None), (None, None), (1, "a "), (2, None)]
+    found = store.distinct_rows(spark.createDataFrame(rows, "n long, t string"))
+    assert sorted(map(str, map(tuple, found.collect()))) == ["(1, 'a ')", "(1, 'a')", "(2, None)", "(None, None)"]
