@@ -109,6 +109,10 @@ def test_odd_json_around_an_event(spark):
     assert [got[i] for i in range(len(good + bad))] == [None] * len(good) + ["not_json"] * len(bad)
 
 
+def test_exported_json_is_compressed(spark, sf_small):
+    assert all(f.endswith(".gz") for f in plans.event_json_export(spark, sf_small).inputFiles())
+
+
 def test_distinct_rows_move_only_what_may_repeat(spark):
     rows = [(1, "a"), (1, "a"), (None, None), (None, None), (1, "a "), (2, None)]
     found = store.distinct_rows(spark.createDataFrame(rows, "n long, t string"))
