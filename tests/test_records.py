@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import scalars as X
 from eventlens.plans import records as plans
+from eventlens.plans import toolkit
 from eventlens.sources import store, text, topic
 from tests.oracle import assert_same
 
@@ -111,6 +112,7 @@ def test_odd_json_around_an_event(spark):
 
 def test_exported_json_is_compressed(spark, sf_small):
     assert all(f.endswith(".gz") for f in plans.event_json_export(spark, sf_small).inputFiles())
+    assert all(f.endswith(".gz") for f in toolkit.json_scan(spark, sf_small).inputFiles())
 
 
 def test_distinct_rows_move_only_what_may_repeat(spark):
