@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.scalars import body_amount
-from eventlens.runtime import cut_lineage
+from eventlens.runtime import stored
+from eventlens.sources.store import distinct_rows
 from eventlens.sources.versions import VersionedTable
 from eventlens.tables import EVENT_COLUMNS, EVENT_SCHEMA, ms_to_date
 
 REPORT_SCHEMA = "day date, siteId string, events long, visitors long, sessions long, orders long, revenue double"
 
+NAMES = ["_name_a", "_name_b"]
+
 
 def site_report(events: DataFrame, crawler: str = "ExampleBot") -> DataFrame:
     """Events, visitors, sessions, orders and revenue of every day and site, without the crawler's events.
@@ -41,14 +44,20 @@ class SiteReport:
         Events equal in all fields are one event. Only stored days that the new events
         may touch are read, and nothing is written if all of them are known.
         """
-        arrived = cut_lineage(events.select(*EVENT_COLUMNS, ms_to_date(F.col("eventTime")).alias("day")).distinct())
-        new = cut_lineage(arrived.subtract(self.store.read(_days(arrived))))
+        arrived = stored(events.select(*EVENT_COLUMNS, ms_to_date(F.col("eventTime")).alias("day")), "arrived-events")
+        known = _named(self.store.read(_days(arrived))).select(*NAMES)
+        new = stored(_named(distinct_rows(arrived)).join(known, NAMES, "left_anti").drop(*NAMES), "new-events")
         days = _days(new)
         if days:
-            self.store.append(new, days)
+            self.store.append(new, days, gather=False)
             self.report.replace(site_report(self.store.read(days)), days)
         return days
 
 
+def _named(events: DataFrame) -> DataFrame:
+    """``events`` with 128 bits of hashes that stand for all fields, so that stored events needn't be moved to be compared."""
+    return events.withColumns({name: F.xxhash64(F.lit(name), *EVENT_COLUMNS) for name in NAMES})
+
+
 def _days(events: DataFrame) -> list[str]:
     return [r[0] for r in events.select(F.col("day").cast("string")).distinct().collect()]
