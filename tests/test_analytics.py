@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,17 @@ def test_near_duplicates_recall_and_exactness(spark, sf_mid):
     assert len(got) >= 0.9 * len(truth)
 
 
+def test_bands_of_hashes_tell_near_copies_from_one_language():
+    bands, rng = TX.band_hashes(80, 6, 3), random.Random(2)
+    assert len(bands) == 39 and all(len(set(b)) == 6 for b in bands)
+
+    def met(similarity: float) -> float:
+        agree = [[rng.random() < similarity for _ in range(80)] for _ in range(4000)]
+        return sum(any(all(a[i] for i in b) for b in bands) for a in agree) / 4000
+
+    assert met(0.7) > 0.97 and met(0.15) < 0.002
+
+
 def test_stratified_sample_takes_smallest_keys_and_counts_copies(spark):
     rows = [("a", i % 7) for i in range(700)] + [("b", i) for i in range(90)]
     df = spark.createDataFrame(rows, "s string, n int")
